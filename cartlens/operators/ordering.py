@@ -6,6 +6,11 @@ range-partitioned on (group, key), so a large group is cut into key ranges that
 live in different tasks.  Each task computes running totals of its own slice;
 the totals of earlier slices of the same group are then added as offsets from a
 small table with one row per (slice, group).
+
+The range cut is checkpointed to the shared folder before both passes read it:
+Spark seeds range sampling per shuffle, so two independent range shuffles of
+the same rows could cut them differently.  Reading one stored cut keeps slice
+numbers consistent, and cuts lineage so a lost executor recomputes nothing.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.session import ensure_checkpoint_dir
+
 _PART = "_rt_part"
 
 
@@ -34,8 +41,9 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     names = list(values)
     staged = df.select("*", *[values[k].alias("_rt_v_" + k) for k in names])
+    ensure_checkpoint_dir(spark)
     ranged = staged.repartitionByRange(n, *[F.col(g) for g in group_cols], *orders) \
-        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
     local_w = Window.partitionBy(_PART, *group_cols).orderBy(*orders) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.select("*", *[F.sum("_rt_v_" + k).over(local_w).alias("_rt_l_" + k) for k in names])

@@ -39,8 +39,19 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v) if not isinstance(v, (int, float)) else f"{v:.6e}")
-                 for v in row)
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, 0))
+        elif isinstance(v, bool):
+            out.append((1, int(v)))
+        elif isinstance(v, int):
+            out.append((1, v))
+        elif isinstance(v, float):
+            out.append((1, round(v, 6)))
+        else:
+            out.append((2, str(v)))
+    return tuple(out)
 
 
 def rows_of(frame: pd.DataFrame, columns) -> list:
