@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 import cartlens
 from cartlens.operators import clickstream as cs
+from cartlens.operators import encoding as enc
+from cartlens.operators import metrics as mt
+from cartlens.operators import splitting as sp
 from cartlens.operators import sessions as ss
+from cartlens.plans import feature_table as ft
 from cartlens.plans import training_table as tt
 from cartlens.sources import store
-from cartlens.sources.tables import read_shop_events
+from cartlens.sources.tables import read_model_scores, read_shop_events
 
 
 def _code_version(*modules) -> str:
@@ -158,3 +162,101 @@ def purchase_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_or_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table, reusing the newest complete stored copy when there is one."""
     return training_table(spark, data_dir, refresh=False)
+
+
+# ---------------------------------------------------------------- encoding and splits
+
+def fill_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = training_table(spark, data_dir)
+    return enc.fill_unknown(rows).select("user_session", "product_id", *enc.CATEGORICAL_COLUMNS)
+
+
+def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    filled = enc.fill_unknown(training_table(spark, data_dir))
+    return enc.label_encode(filled).select("user_session", "product_id", *enc.CATEGORICAL_COLUMNS)
+
+
+def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enc.category_vocabulary(enc.fill_unknown(training_table(spark, data_dir)))
+
+
+def encoded_tables(spark: SparkSession, data_dir: str, refresh: bool = False) -> dict:
+    """The stored encoded table, features, labels and vocabulary (reused when complete)."""
+    events = read_shop_events(spark, data_dir)
+    key = store.input_fingerprint(events, _code_version(tt, cs, ft, enc, sp))
+
+    builders = ft.stored_builders(lambda: training_table(spark, data_dir))
+    return store.materialize_set(spark, builders, "encoded_split_dataset", key, refresh=refresh,
+                                 partition_by=ft.PARTITIONS)
+
+
+def encoded_split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill, encode and split the training table; store all parts; return the full table."""
+    return encoded_tables(spark, data_dir)["encoded"].select(*ft.ENCODED_COLUMNS)
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sp.train_test_split(training_table(spark, data_dir)).select("user_session", "product_id", "split")
+
+
+def repeated_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sp.repeated_kfold(encoded_split_dataset(spark, data_dir))
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enc.assemble_features(encoded_split_dataset(spark, data_dir))
+
+
+def feature_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` encoded rows by (user_session, product_id)."""
+    return encoded_split_dataset(spark, data_dir).orderBy("user_session", "product_id").limit(n)
+
+
+# ---------------------------------------------------------------- evaluation of stored scores
+
+def threshold_predict(spark: SparkSession, data_dir: str, t: float = 0.5) -> DataFrame:
+    return mt.threshold_predict(read_model_scores(spark, data_dir), t)
+
+
+def confusion_counts(spark: SparkSession, data_dir: str, t: float = 0.5) -> DataFrame:
+    return mt.confusion_counts(read_model_scores(spark, data_dir), t)
+
+
+def precision_recall_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.precision_recall_f1(read_model_scores(spark, data_dir))
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.threshold_sweep(read_model_scores(spark, data_dir))
+
+
+def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.pr_curve(read_model_scores(spark, data_dir))
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.roc_curve(read_model_scores(spark, data_dir))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.roc_auc(read_model_scores(spark, data_dir))
+
+
+def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.roc_auc_binned(read_model_scores(spark, data_dir))
+
+
+def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.calibration_curve(read_model_scores(spark, data_dir))
+
+
+def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.score_histogram(read_model_scores(spark, data_dir))
+
+
+def score_class_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.score_class_stats(read_model_scores(spark, data_dir))
+
+
+def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.score_quantiles_approx(read_model_scores(spark, data_dir))

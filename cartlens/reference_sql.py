@@ -17,4 +17,11 @@ def sql_files() -> dict[str, Path]:
 
 
 def reference_sql(name: str) -> str:
-    return sql_files()[name].read_text()
+    """The statement for ``name``; ``{{other}}`` stands for the statement of ``other``."""
+    files = sql_files()
+    text = files[name].read_text()
+    for other in files:
+        marker = "{{" + other + "}}"
+        if marker in text:
+            text = text.replace(marker, "(\n" + reference_sql(other) + "\n)")
+    return text

@@ -84,3 +84,35 @@ def materialize(spark: SparkSession, build, name: str, key: str, refresh: bool =
     if path is None:
         path = write_new(build(), root, partition_by)
     return spark.read.parquet(path)
+
+
+def latest_complete_set(spark: SparkSession, root: str, names: list[str]) -> str | None:
+    """Newest run folder in which every named sub-table carries its marker."""
+    done = [d for d in list_dirs(spark, root)
+            if all(path_exists(spark, f"{d}/{n}/{MARKER}") for n in names)]
+    return done[-1] if done else None
+
+
+def materialize_set(spark: SparkSession, builds: dict, name: str, key: str, refresh: bool = False,
+                    partition_by: dict | None = None) -> dict:
+    """Like :func:`materialize` for several tables written together.
+
+    ``builds`` maps a sub-table name to a callable taking the dict of sub-tables
+    already written in this run (read back from storage), so later tables can be
+    derived from stored earlier ones.  A run folder counts only when all of its
+    sub-tables are complete.  Returns the tables read back from storage, by name.
+    """
+    root = table_root(spark, name, key)
+    names = list(builds)
+    run = None if refresh else latest_complete_set(spark, root, names)
+    if run is None:
+        run = new_run_dir(root)
+        written: dict = {}
+        for sub, build in builds.items():
+            writer = build(written).write.mode("errorifexists")
+            parts = (partition_by or {}).get(sub)
+            if parts:
+                writer = writer.partitionBy(*parts)
+            writer.parquet(f"{run}/{sub}")
+            written[sub] = spark.read.parquet(f"{run}/{sub}")
+    return {sub: spark.read.parquet(f"{run}/{sub}") for sub in names}
