@@ -18,12 +18,13 @@ import cartlens
 from cartlens.operators import clickstream as cs
 from cartlens.operators import encoding as enc
 from cartlens.operators import metrics as mt
+from cartlens.operators import trees as tr
 from cartlens.operators import splitting as sp
 from cartlens.operators import sessions as ss
 from cartlens.plans import feature_table as ft
 from cartlens.plans import training_table as tt
 from cartlens.sources import store
-from cartlens.sources.tables import read_model_scores, read_shop_events
+from cartlens.sources.tables import read_model_scores, read_shop_events, read_table
 
 
 def _code_version(*modules) -> str:
@@ -260,3 +261,47 @@ def score_class_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.score_quantiles_approx(read_model_scores(spark, data_dir))
+
+
+# ---------------------------------------------------------------- stored tree models
+
+def stored_models(spark: SparkSession, data_dir: str) -> dict:
+    """Load the stored tree ensembles (bounded in size) from the model tables."""
+    return tr.load_ensembles(read_table(spark, data_dir, "tree_nodes"), read_table(spark, data_dir, "tree_models"))
+
+
+def stored_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = stored_models(spark, data_dir)
+    return tr.score_rows(encoded_split_dataset(spark, data_dir), models)
+
+
+def shap_base_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.base_values(read_table(spark, data_dir, "tree_nodes"), read_table(spark, data_dir, "tree_models"))
+
+
+def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.shap_values(encoded_split_dataset(spark, data_dir), stored_models(spark, data_dir))
+
+
+def shap_reconstruct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.reconstruct(shap_values(spark, data_dir), shap_base_value(spark, data_dir))
+
+
+def explain_rows(spark: SparkSession, data_dir: str, model_id: str = "gbt_tuned",
+                 keys: DataFrame | None = None) -> DataFrame:
+    """Labelled contributions for picked rows; by default every row of the test split."""
+    rows = encoded_split_dataset(spark, data_dir)
+    if keys is None:
+        keys = rows.where(rows.split == "test").select("user_session", "product_id")
+    models = stored_models(spark, data_dir)
+    phi = tr.shap_values(rows, models)
+    recon = tr.reconstruct(phi, shap_base_value(spark, data_dir))
+    return tr.explain_rows(phi, recon, rows, keys, models[model_id].features, model_id)
+
+
+def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.shap_summary(shap_values(spark, data_dir))
+
+
+def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.shap_dependence(shap_values(spark, data_dir), encoded_split_dataset(spark, data_dir))
