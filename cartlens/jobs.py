@@ -23,8 +23,9 @@ from cartlens.operators import splitting as sp
 from cartlens.operators import sessions as ss
 from cartlens.plans import feature_table as ft
 from cartlens.plans import training_table as tt
+from cartlens.sources import csv_lines as cl
 from cartlens.sources import store
-from cartlens.sources.tables import read_model_scores, read_shop_events, read_table
+from cartlens.sources.tables import read_event_csv_lines, read_model_scores, read_shop_events, read_table
 
 
 def _code_version(*modules) -> str:
@@ -305,3 +306,29 @@ def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.shap_dependence(shap_values(spark, data_dir), encoded_split_dataset(spark, data_dir))
+
+
+# ---------------------------------------------------------------- delivered CSV files
+
+def ingested_csv(spark: SparkSession, data_dir: str, refresh: bool = False) -> dict:
+    """Valid event rows and quarantined lines of the delivered files, stored once per input."""
+    lines = read_event_csv_lines(spark, data_dir)
+    key = store.input_fingerprint(lines, _code_version(cl))
+    state: dict = {}
+
+    def parsed():
+        return state.setdefault("p", cl.parse_lines(lines))
+
+    builders = {"events": lambda _w: cl.valid_events(parsed()),
+                "quarantine": lambda _w: cl.quarantined_lines(parsed())}
+    return store.materialize_set(spark, builders, "csv_event_ingest", key, refresh=refresh)
+
+
+def csv_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed event rows of every valid delivered line, stored with the quarantine beside them."""
+    return ingested_csv(spark, data_dir)["events"].select(*cl.VALID_COLUMNS)
+
+
+def csv_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered data lines that fail validation."""
+    return ingested_csv(spark, data_dir)["quarantine"].select("file_name", "line_no", "line")
