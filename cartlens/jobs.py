@@ -24,6 +24,7 @@ from cartlens.operators import sessions as ss
 from cartlens.plans import feature_table as ft
 from cartlens.plans import training_table as tt
 from cartlens.sources import csv_lines as cl
+from cartlens.streaming import jobs as sj
 from cartlens.sources import store
 from cartlens.sources.tables import read_event_csv_lines, read_model_scores, read_shop_events, read_table
 
@@ -332,3 +333,26 @@ def csv_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered data lines that fail validation."""
     return ingested_csv(spark, data_dir)["quarantine"].select("file_name", "line_no", "line")
+
+
+# ---------------------------------------------------------------- streaming
+
+def stream_work_dir(spark: SparkSession, data_dir: str, name: str, table: str, *modules) -> str:
+    """Checkpoint and sink folder of a streaming job for this input and code version."""
+    src = read_table(spark, data_dir, table)
+    return store.table_root(spark, "streams/" + name, store.input_fingerprint(src, _code_version(*modules)))
+
+
+def streaming_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = stream_work_dir(spark, data_dir, "session_summary", "shop_events", sj)
+    return sj.streaming_session_summary(spark, data_dir, work)
+
+
+def streaming_hourly_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = stream_work_dir(spark, data_dir, "hourly_type_counts", "shop_events", sj)
+    return sj.streaming_hourly_type_counts(spark, data_dir, work)
+
+
+def streaming_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = stream_work_dir(spark, data_dir, "csv_ingest", "event_csv_lines", sj, cl)
+    return sj.streaming_csv_ingest(spark, data_dir, work)
