@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import hashlib
 import inspect
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import cartlens
 from cartlens.operators import clickstream as cs
@@ -22,13 +24,20 @@ from cartlens.operators import trees as tr
 from cartlens.operators import splitting as sp
 from cartlens.operators import sessions as ss
 from cartlens.plans import feature_table as ft
+from cartlens.plans import training as trn
 from cartlens.plans import training_table as tt
+from cartlens.plans import tuning as tun
+from cartlens.operators import learning as ln
+from cartlens.sources import models as md
 from cartlens.sources import csv_lines as cl
 from cartlens.streaming import jobs as sj
 from cartlens.sources import store
 from cartlens.sources.tables import read_event_csv_lines, read_model_scores, read_shop_events, read_table
 
 
+log = logging.getLogger("cartlens")
+
+
 def _code_version(*modules) -> str:
     h = hashlib.sha1(cartlens.__version__.encode())
     for m in modules:
@@ -356,3 +365,138 @@ def streaming_hourly_type_counts(spark: SparkSession, data_dir: str) -> DataFram
 def streaming_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     work = stream_work_dir(spark, data_dir, "csv_ingest", "event_csv_lines", sj, cl)
     return sj.streaming_csv_ingest(spark, data_dir, work)
+
+
+# ---------------------------------------------------------------- training and tuning
+
+def _ml_key(spark: SparkSession, data_dir: str, *modules) -> str:
+    events = read_shop_events(spark, data_dir)
+    return store.input_fingerprint(events, _code_version(tt, cs, ft, enc, sp, ln, *modules))
+
+
+def training_results(spark: SparkSession, data_dir: str, parallelism: int = 8) -> dict:
+    """Cross-validation and holdout metrics, the holdout model and its test
+    probabilities as fitted; computed once per input and stored."""
+    encoded = encoded_split_dataset(spark, data_dir)
+    key = _ml_key(spark, data_dir, trn)
+    model_root = store.table_root(spark, "models/holdout", key)
+    state: dict = {}
+
+    def rows(_w):
+        out, model = trn.train_cross_validate(encoded, ln.DEFAULT_PARAMS, parallelism=parallelism)
+        state["model"] = model
+        state["path"] = md.save_model(spark, model, model_root, "holdout")
+        return out
+
+    def before(_w):
+        if "model" not in state:
+            path = md.latest_model_path(spark, model_root)
+            state["model"] = md.load_model(path)
+        test = ln.model_frame(encoded.where(F.col("split") == "test"))
+        return ln.predictions(state["model"], test)
+
+    tables = store.materialize_set(spark, {"metrics": rows, "test_predictions": before}, "training", key)
+    path = md.latest_model_path(spark, model_root)
+    summary = trn.cv_summary(tables["metrics"]).first()
+    log.info("mean train F1 %.4f, mean test F1 %.4f over the folds", summary[0] or 0.0, summary[1] or 0.0)
+    tables["model_path"] = path
+    return tables
+
+
+def train_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated 4-fold cross-validation on all rows and a holdout fit: 26 metric rows."""
+    return training_results(spark, data_dir)["metrics"].select(*trn.CV_COLUMNS)
+
+
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test F1 of each of the 12 fold models."""
+    m = training_results(spark, data_dir)["metrics"].where(F.col("stage") == "cv")
+    return m.groupBy("repeat", "fold").agg(
+        F.max(F.when(F.col("side") == "train", F.col("f1"))).alias("train_f1"),
+        F.max(F.when(F.col("side") == "test", F.col("f1"))).alias("test_f1"))
+
+
+def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F1, precision and recall of the holdout model on the train and test parts."""
+    m = training_results(spark, data_dir)["metrics"].where(F.col("stage") == "holdout")
+    return m.select("side", "f1", "precision", "recall")
+
+
+def gbt_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-row probabilities and classes of the default model fitted on the train part."""
+    return training_results(spark, data_dir)["test_predictions"].select(
+        "user_session", "product_id", "label", "probability", "prediction")
+
+
+def saved_model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities of the fitted holdout model against those of its stored copy, loaded anew."""
+    results = training_results(spark, data_dir)
+    loaded = md.load_model(results["model_path"])
+    test = ln.model_frame(encoded_split_dataset(spark, data_dir).where(F.col("split") == "test"))
+    after = ln.predictions(loaded, test).select("user_session", "product_id",
+                                                F.col("probability").alias("probability_after"))
+    before = results["test_predictions"].select("user_session", "product_id", "label",
+                                                F.col("probability").alias("probability_before"))
+    return before.join(after, ["user_session", "product_id"]).select(
+        "user_session", "product_id", "label", "probability_before", "probability_after")
+
+
+def search_results(spark: SparkSession, data_dir: str, n_trials: int = 20, parallelism: int = 8) -> dict:
+    """Trials and per-(trial, fold) F1 of the search on the train part, stored once."""
+    encoded = encoded_split_dataset(spark, data_dir)
+    key = _ml_key(spark, data_dir, tun) + f"-{n_trials}"
+    builders = {"trials": lambda _w: tun.search_trials(spark, n_trials),
+                "scores": lambda w: tun.hyperparameter_search(encoded, w["trials"], parallelism=parallelism)}
+    return store.materialize_set(spark, builders, "search", key)
+
+
+def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F1 of every candidate setting on each of 4 folds of the train part."""
+    res = search_results(spark, data_dir)
+    best = tun.rank_trials(res["trials"], res["scores"]).where("is_best").first()
+    log.info("best trial %s with mean F1 %s", best["trial"], best["mean_f1"])
+    return res["scores"].select("trial", "fold", "f1")
+
+
+def refit_results(spark: SparkSession, data_dir: str) -> dict:
+    """The best trial refitted on all train rows, its test predictions and stored model."""
+    res = search_results(spark, data_dir)
+    ranked = tun.rank_trials(res["trials"], res["scores"])
+    best = ranked.where("is_best").first()
+    encoded = encoded_split_dataset(spark, data_dir)
+    key = _ml_key(spark, data_dir, tun) + f"-refit-{best['trial']}"
+    model_root = store.table_root(spark, "models/tuned", key)
+
+    def predictions(_w):
+        frame = ln.model_frame(encoded)
+        model = tun.trial_params(best).estimator().fit(frame.where(F.col("split") == "train"))
+        md.save_model(spark, model, model_root, f"trial {best['trial']}")
+        return ln.predictions(model, frame.where(F.col("split") == "test"))
+
+    tables = store.materialize_set(spark, {"test_predictions": predictions}, "refit", key)
+    tables["ranked"] = ranked
+    tables["model_path"] = md.latest_model_path(spark, model_root)
+    return tables
+
+
+def _test_report(pred: DataFrame) -> DataFrame:
+    counts = pred.agg(F.count_if((F.col("prediction") == 1) & (F.col("label") == 1)).alias("tp"),
+                      F.count_if((F.col("prediction") == 1) & (F.col("label") != 1)).alias("fp"),
+                      F.count_if((F.col("prediction") == 0) & (F.col("label") == 1)).alias("fn"))
+    return mt.precision_recall_f1_from_counts(counts, [])
+
+
+def refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-row probabilities and classes of the best searched setting refitted on all train rows."""
+    pred = refit_results(spark, data_dir)["test_predictions"]
+    r = _test_report(pred).first()
+    log.info("refit test precision %.4f recall %.4f F1 %.4f", r["precision"], r["recall"], r["f1"])
+    return pred.select("user_session", "product_id", "label", "probability", "prediction")
+
+
+def tune_and_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 searched settings with mean fold F1 and the best marked; the best is refitted and stored."""
+    res = refit_results(spark, data_dir)
+    r = _test_report(res["test_predictions"]).first()
+    log.info("refit test precision %.4f recall %.4f F1 %.4f", r["precision"], r["recall"], r["f1"])
+    return res["ranked"].select(*tun.TRIAL_COLUMNS, "mean_f1", "is_best")
