@@ -27,6 +27,7 @@ from cartlens.plans import feature_table as ft
 from cartlens.plans import training as trn
 from cartlens.plans import training_table as tt
 from cartlens.plans import tuning as tun
+from cartlens.plans import validation as val
 from cartlens.operators import learning as ln
 from cartlens.sources import models as md
 from cartlens.sources import csv_lines as cl
@@ -500,3 +501,16 @@ def tune_and_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _test_report(res["test_predictions"]).first()
     log.info("refit test precision %.4f recall %.4f F1 %.4f", r["precision"], r["recall"], r["f1"])
     return res["ranked"].select(*tun.TRIAL_COLUMNS, "mean_f1", "is_best")
+
+
+def validate_model_report(spark: SparkSession, data_dir: str, model_id: str = "gbt_tuned") -> DataFrame:
+    """Load a stored tree model, score the test split and report calibration, score
+    densities, ROC, precision-recall, AUC and a Shapley summary; the tables are stored."""
+    models = stored_models(spark, data_dir)
+    chosen = {model_id: models[model_id]}
+    encoded = encoded_split_dataset(spark, data_dir)
+    key = _ml_key(spark, data_dir, val, tr) + f"-{model_id}"
+    tables = val.report_tables(encoded, chosen, shap_base_value(spark, data_dir))
+    stored = store.materialize_set(spark, {k: (lambda _w, v=v: v) for k, v in tables.items()},
+                                   "validation_report", key)
+    return val.report(stored)

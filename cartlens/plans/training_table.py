@@ -1,12 +1,15 @@
 """The purchase training table: one row per session and carted or bought product.
 
-Plan shape (one shuffle of the event table, then work on aggregates only):
+Plan shape (the event table is shuffled once, after map-side aggregation; the
+cart rows once more):
 
 1. Events with a session are grouped by (session, product, user) into ``G``,
-   keeping view counts, time bounds, the first cart row and the first cart
-   time.  Map-side partial aggregation absorbs crawler sessions and hot products.
-2. ``G`` is rolled up to (session, product) for the label, the product's view
-   count and the source row, and to session for view count and duration.
+   keeping view counts, time bounds and the first cart time (hash aggregation
+   with map-side partial aggregation, which absorbs crawler sessions and hot
+   products).  Cart and purchase rows alone are grouped by (session, product)
+   for the source row, the only aggregate that carries text.
+2. ``G`` is rolled up to (session, product) for the label and the product's
+   view count, and to session for view count and duration.
 3. First cart times per (user, session) and (user, session, product) come from
    ``G`` too and are ranked with a skew-safe running count.
 4. The pieces are joined on their keys; every right side is unique on its key,
@@ -34,24 +37,42 @@ TRAINING_COLUMNS = [
 TRAINING_KEY = ["user_session", "product_id"]
 
 
+def _events(events: DataFrame) -> DataFrame:
+    return (events.where(F.col("user_session").isNotNull())
+            .select("user_session", "product_id", "user_id", "event_type", "price", "brand", "category_code",
+                    ev.parse_event_time("event_time").alias("ts")))
+
+
+def _is_cart(cart_types=CART_TYPES):
+    return F.col("event_type").isin(*cart_types) & F.col("product_id").isNotNull()
+
+
 def session_product_user_groups(events: DataFrame, cart_types=CART_TYPES) -> DataFrame:
-    """Events with a session aggregated to (session, product, user)."""
-    e = (events.where(F.col("user_session").isNotNull())
-         .select("user_session", "product_id", "user_id", "event_type", "price", "brand", "category_code",
-                 ev.parse_event_time("event_time").alias("ts")))
-    is_cart = F.col("event_type").isin(*cart_types) & F.col("product_id").isNotNull()
+    """Events with a session aggregated to (session, product, user).
+
+    Only fixed-width values are aggregated, so Spark uses hash aggregation with
+    map-side partial aggregation over the whole event table.
+    """
+    is_cart = _is_cart(cart_types)
+    return _events(events).groupBy("user_session", "product_id", "user_id").agg(
+        F.sum(ev.type_flag("event_type", "view")).cast("bigint").alias("n_views"),
+        F.min("ts").alias("t_min"), F.max("ts").alias("t_max"),
+        F.min(F.when(is_cart, F.col("ts"))).alias("cart_time"),
+        F.max(F.when(is_cart, ev.type_flag("event_type", "purchase"))).alias("bought"))
+
+
+def first_carts(events: DataFrame, cart_types=CART_TYPES) -> DataFrame:
+    """The source row of each (session, product): its earliest cart or purchase;
+    ties go to cart, then the smaller user (nulls last), then the smaller price,
+    then brand and category code (nulls last).  Runs over cart rows only."""
+    e = _events(events).where(_is_cart(cart_types))
     source = F.struct(F.col("ts"),
                       F.when(F.col("event_type") == "cart", 0).otherwise(1).alias("type_rank"),
                       F.col("user_id").isNull().alias("user_null"), F.col("user_id"),
                       F.col("price"),
                       F.col("brand").isNull().alias("brand_null"), F.col("brand"),
                       F.col("category_code").isNull().alias("code_null"), F.col("category_code"))
-    return e.groupBy("user_session", "product_id", "user_id").agg(
-        F.sum(ev.type_flag("event_type", "view")).cast("bigint").alias("n_views"),
-        F.min("ts").alias("t_min"), F.max("ts").alias("t_max"),
-        F.min(F.when(is_cart, source)).alias("first_cart"),
-        F.min(F.when(is_cart, F.col("ts"))).alias("cart_time"),
-        F.max(F.when(is_cart, ev.type_flag("event_type", "purchase"))).alias("bought"))
+    return e.groupBy("user_session", "product_id").agg(F.min(source).alias("src"))
 
 
 def purchase_dataset(events: DataFrame, wrap_days: bool = True, cart_types=CART_TYPES) -> DataFrame:
@@ -67,10 +88,11 @@ def purchase_dataset(events: DataFrame, wrap_days: bool = True, cart_types=CART_
 
     pairs = (g.where(F.col("product_id").isNotNull())
              .groupBy("user_session", "product_id")
-             .agg(F.min("first_cart").alias("src"),
+             .agg(F.min("cart_time").alias("_any_cart"),
                   F.coalesce(F.max("bought"), F.lit(0)).cast("int").alias("purchased"),
                   F.sum("n_views").cast("bigint").alias("num_views_product"))
-             .where(F.col("src").isNotNull()))
+             .where(F.col("_any_cart").isNotNull())
+             .join(first_carts(events, cart_types), ["user_session", "product_id"]))
 
     carts = g.where(F.col("cart_time").isNotNull() & F.col("user_id").isNotNull())
     prev_sessions = prev_session_count(

@@ -175,9 +175,10 @@ def test_shapley_equals_brute_force_on_stored_trees(spark, sf001):
 
 def test_explanations_add_up(spark, sf001):
     recon = jobs.shap_reconstruct(spark, sf001)
-    scored = jobs.stored_model_score(spark, sf001)
+    scored = jobs.stored_model_score(spark, sf001).select(
+        "model_id", "user_session", "product_id", F.col("log_odds").alias("walked"))
     diff = recon.join(scored, ["model_id", "user_session", "product_id"]) \
-        .select(F.max(F.abs(F.col("log_odds") - scored["log_odds"])).alias("d")).first().d
+        .select(F.max(F.abs(F.col("log_odds") - F.col("walked"))).alias("d")).first().d
     assert diff < 1e-9
 
 
