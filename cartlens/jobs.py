@@ -469,7 +469,7 @@ def refit_results(spark: SparkSession, data_dir: str) -> dict:
     model_root = store.table_root(spark, "models/tuned", key)
 
     def predictions(_w):
-        frame = ln.model_frame(encoded)
+        frame = ln.sized_for_training(ln.model_frame(encoded))
         model = tun.trial_params(best).estimator().fit(frame.where(F.col("split") == "train"))
         md.save_model(spark, model, model_root, f"trial {best['trial']}")
         return ln.predictions(model, frame.where(F.col("split") == "test"))

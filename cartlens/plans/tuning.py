@@ -65,7 +65,7 @@ def trial_params(row) -> ln.BoostParams:
 def search_frame(encoded: DataFrame, n_folds: int = 4, seed: int = SEARCH_SEED) -> DataFrame:
     """Train rows with one shared fold column, cached for the many fits."""
     train = encoded.where(F.col("split") == "train")
-    return ln.model_frame(fold_columns(train, n_folds=n_folds, n_repeats=1, seed=seed + 1)).persist()
+    return ln.sized_for_training(ln.model_frame(fold_columns(train, n_folds=n_folds, n_repeats=1, seed=seed + 1)))
 
 
 def hyperparameter_search(encoded: DataFrame, trials: DataFrame, n_folds: int = 4,
