@@ -17,22 +17,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import cartlens
+from cartlens.functions import events as evf
+from cartlens.functions import hashing
 from cartlens.operators import clickstream as cs
 from cartlens.operators import encoding as enc
+from cartlens.operators import learning as ln
 from cartlens.operators import metrics as mt
-from cartlens.operators import trees as tr
-from cartlens.operators import splitting as sp
+from cartlens.operators import ordering as od
 from cartlens.operators import sessions as ss
+from cartlens.operators import splitting as sp
+from cartlens.operators import trees as tr
 from cartlens.plans import feature_table as ft
 from cartlens.plans import training as trn
 from cartlens.plans import training_table as tt
 from cartlens.plans import tuning as tun
 from cartlens.plans import validation as val
-from cartlens.operators import learning as ln
-from cartlens.sources import models as md
 from cartlens.sources import csv_lines as cl
-from cartlens.streaming import jobs as sj
+from cartlens.sources import models as md
 from cartlens.sources import store
+from cartlens.streaming import jobs as sj
 from cartlens.sources.tables import read_event_csv_lines, read_model_scores, read_shop_events, read_table
 
 
@@ -157,7 +160,7 @@ def long_session_event_share(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- training table
 
 def _training_key(spark: SparkSession, events: DataFrame) -> str:
-    return store.input_fingerprint(events, _code_version(tt, cs))
+    return store.input_fingerprint(events, _code_version(tt, cs, od, evf))
 
 
 def training_table(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
@@ -196,7 +199,7 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_tables(spark: SparkSession, data_dir: str, refresh: bool = False) -> dict:
     """The stored encoded table, features, labels and vocabulary (reused when complete)."""
     events = read_shop_events(spark, data_dir)
-    key = store.input_fingerprint(events, _code_version(tt, cs, ft, enc, sp))
+    key = store.input_fingerprint(events, _code_version(tt, cs, od, evf, ft, enc, sp, hashing))
 
     builders = ft.stored_builders(lambda: training_table(spark, data_dir))
     return store.materialize_set(spark, builders, "encoded_split_dataset", key, refresh=refresh,
@@ -324,7 +327,7 @@ def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingested_csv(spark: SparkSession, data_dir: str, refresh: bool = False) -> dict:
     """Valid event rows and quarantined lines of the delivered files, stored once per input."""
     lines = read_event_csv_lines(spark, data_dir)
-    key = store.input_fingerprint(lines, _code_version(cl))
+    key = store.input_fingerprint(lines, _code_version(cl, evf))
     state: dict = {}
 
     def parsed():
@@ -372,7 +375,7 @@ def streaming_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ml_key(spark: SparkSession, data_dir: str, *modules) -> str:
     events = read_shop_events(spark, data_dir)
-    return store.input_fingerprint(events, _code_version(tt, cs, ft, enc, sp, ln, *modules))
+    return store.input_fingerprint(events, _code_version(tt, cs, od, evf, ft, enc, sp, hashing, ln, *modules))
 
 
 def training_results(spark: SparkSession, data_dir: str, parallelism: int = 8) -> dict:

@@ -198,3 +198,22 @@ def test_summary_keeps_at_most_twenty(spark, sf001):
     assert summary.groupby("model_id")["rank"].max().max() <= 20
     for _, g in summary.groupby("model_id"):
         assert g.sort_values("rank")["mean_abs_phi"].is_monotonic_decreasing
+
+
+def test_csv_stream_takes_each_line_once_across_restarts(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/event_csv_lines.parquet")
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    src = tempfile.mkdtemp(prefix="cartlens-csv-src-")
+    work = tempfile.mkdtemp(prefix="cartlens-csv-stream-")
+    table = os.path.join(src, "event_csv_lines.parquet")
+    half = names[: len(names) // 2]
+    lines.where(F.col("file_name").isin(half)).write.parquet(table)
+    sj.streaming_csv_ingest(spark, src, work)
+    lines.where(~F.col("file_name").isin(half)).write.mode("append").parquet(table)
+    sj.streaming_csv_ingest(spark, src, work)
+    out = sj.streaming_csv_ingest(spark, src, work)
+    batch = jobs.csv_event_ingest(spark, sf001)
+    assert out.count() == batch.count()
+    assert out.select("file_name", "line_no").distinct().count() == out.count()
+    assert out.exceptAll(batch).count() == 0
+    assert sj.read_quarantine(spark, work).count() == jobs.csv_ingest_quarantine(spark, sf001).count()
