@@ -21,6 +21,7 @@ from cartlens.functions import events as evf
 from cartlens.functions import hashing
 from cartlens.operators import clickstream as cs
 from cartlens.operators import encoding as enc
+from cartlens.operators import funnel as fn
 from cartlens.operators import learning as ln
 from cartlens.operators import metrics as mt
 from cartlens.operators import ordering as od
@@ -157,6 +158,16 @@ def long_session_event_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return ss.long_session_event_share(read_shop_events(spark, data_dir))
 
 
+def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewing, carting and buying sessions per UTC day and top-level category."""
+    return fn.conversion_funnel(read_shop_events(spark, data_dir))
+
+
+def brand_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand spellings that differ only by case or surrounding spaces."""
+    return fn.brand_variants(read_shop_events(spark, data_dir))
+
+
 # ---------------------------------------------------------------- training table
 
 def _training_key(spark: SparkSession, events: DataFrame) -> str:

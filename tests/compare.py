@@ -1,5 +1,6 @@
 """Comparing a Spark result with a DuckDB query over the same Parquet tables."""
 
+import datetime
 import math
 import os
 
@@ -30,6 +31,8 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
             return v.item()
