@@ -524,7 +524,5 @@ def validate_model_report(spark: SparkSession, data_dir: str, model_id: str = "g
     chosen = {model_id: models[model_id]}
     encoded = encoded_split_dataset(spark, data_dir)
     key = _ml_key(spark, data_dir, val, tr) + f"-{model_id}"
-    tables = val.report_tables(encoded, chosen, shap_base_value(spark, data_dir))
-    stored = store.materialize_set(spark, {k: (lambda _w, v=v: v) for k, v in tables.items()},
-                                   "validation_report", key)
+    stored = store.materialize_set(spark, val.report_builders(encoded, chosen), "validation_report", key)
     return val.report(stored)

@@ -36,15 +36,27 @@ def _unquote(field: Column) -> Column:
     return F.when(text == "", F.lit(None)).otherwise(text)
 
 
+BOM = "\ufeff"
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Lines with their cleaned text, kind ('header', 'empty', 'valid', 'invalid')
-    and the typed event fields (null unless valid)."""
+    and the typed event fields (null unless valid).
+
+    A line without any double quote is split at its commas directly; only
+    quoted lines go through the full field pattern.
+    """
     cleaned = lines.select("file_name", "line_no", "line").withColumn(
         "text", F.regexp_replace(
-            F.when((F.col("line_no") == 1) & F.col("line").startswith("﻿"),
+            F.when((F.col("line_no") == 1) & F.col("line").startswith(BOM),
                    F.expr("substring(line, 2)")).otherwise(F.col("line")), "\r$", ""))
-    shaped = F.col("text").rlike(LINE_PATTERN)
-    raw = {name: _unquote(F.regexp_extract("text", LINE_PATTERN, i + 1)) for i, name in enumerate(CSV_FIELDS)}
+    quoted = F.instr(F.col("text"), '"') > 0
+    plain = F.split(F.col("text"), ",", -1)
+    shaped = F.when(quoted, F.col("text").rlike(LINE_PATTERN)).otherwise(F.size(plain) == len(CSV_FIELDS))
+    raw = {}
+    for i, name in enumerate(CSV_FIELDS):
+        field = F.when(quoted, F.regexp_extract("text", LINE_PATTERN, i + 1)).otherwise(F.get(plain, i))
+        raw[name] = _unquote(field)
     ts = try_parse_event_time(raw["event_time"])
     ids_ok = F.lit(True)
     for c in ID_FIELDS:
