@@ -10,6 +10,8 @@ smaller trial) and is refitted on all train rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,16 +72,27 @@ def search_frame(encoded: DataFrame, n_folds: int = 4, seed: int = SEARCH_SEED)
 
 def hyperparameter_search(encoded: DataFrame, trials: DataFrame, n_folds: int = 4,
                           parallelism: int = 8) -> DataFrame:
-    """F1 of every (trial, fold) model on its fold."""
+    """F1 of every (trial, fold) model on its fold.
+
+    Each worker thread fits one model and scores its fold at once, keeping only
+    the F1; the result is one small row per (trial, fold).
+    """
+    spark = encoded.sparkSession
     frame = search_frame(encoded, n_folds)
     settings = {r["trial"]: trial_params(r) for r in trials.collect()}
-    jobs = {(t, f): (p, frame.where(F.col("fold_0") != f)) for t, p in settings.items() for f in range(n_folds)}
-    models = ln.fit_all(jobs, parallelism)
-    parts = []
-    for (t, f), model in sorted(models.items()):
-        m = ln.side_metrics(model, frame.where(F.col("fold_0") == f), F.lit("fold"), {"trial": t, "fold": f})
-        parts.append(m)
-    return ln.union_all(parts).select(F.col("trial").cast("int"), F.col("fold").cast("int"), "f1")
+    fold = F.col("fold_0")
+
+    def fit_and_score(task):
+        trial, f = task
+        model = settings[trial].estimator().fit(frame.where(fold != f))
+        row = ln.side_metrics(model, frame.where(fold == f), F.lit("fold"), {}).first()
+        return trial, f, float(row["f1"]) if row is not None else 0.0
+
+    tasks = [(t, f) for t in sorted(settings) for f in range(n_folds)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(fit_and_score, tasks))
+    frame.unpersist()
+    return spark.createDataFrame(results, "trial int, fold int, f1 double")
 
 
 def rank_trials(trials: DataFrame, results: DataFrame) -> DataFrame:
