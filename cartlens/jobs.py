@@ -335,28 +335,23 @@ def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- delivered CSV files
 
-def ingested_csv(spark: SparkSession, data_dir: str, refresh: bool = False) -> dict:
-    """Valid event rows and quarantined lines of the delivered files, stored once per input."""
+def ingested_csv(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
+    """Every delivered line parsed once and stored partitioned by its kind
+    (header, empty, valid, invalid); reused when a complete copy exists."""
     lines = read_event_csv_lines(spark, data_dir)
     key = store.input_fingerprint(lines, _code_version(cl, evf))
-    state: dict = {}
-
-    def parsed():
-        return state.setdefault("p", cl.parse_lines(lines))
-
-    builders = {"events": lambda _w: cl.valid_events(parsed()),
-                "quarantine": lambda _w: cl.quarantined_lines(parsed())}
-    return store.materialize_set(spark, builders, "csv_event_ingest", key, refresh=refresh)
+    return store.materialize(spark, lambda: cl.parse_lines(lines).select(*cl.PARSED_COLUMNS), "csv_event_ingest",
+                             key, refresh=refresh, partition_by=["kind"])
 
 
 def csv_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed event rows of every valid delivered line, stored with the quarantine beside them."""
-    return ingested_csv(spark, data_dir)["events"].select(*cl.VALID_COLUMNS)
+    return cl.valid_events(ingested_csv(spark, data_dir))
 
 
 def csv_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered data lines that fail validation."""
-    return ingested_csv(spark, data_dir)["quarantine"].select("file_name", "line_no", "line")
+    return cl.quarantined_lines(ingested_csv(spark, data_dir))
 
 
 # ---------------------------------------------------------------- streaming

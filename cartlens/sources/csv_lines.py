@@ -30,53 +30,75 @@ VALID_COLUMNS = ["file_name", "line_no", "event_time", "event_type", "product_id
                  "category_code", "brand", "price", "user_id", "user_session"]
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    text = F.when(field.startswith('"'), inner).otherwise(field)
-    return F.when(text == "", F.lit(None)).otherwise(text)
+# Commas followed by an even number of quotes lie outside quoted fields.
+COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Marks field boundaries of quoted lines before splitting (a control character that
+# delivered text does not hold; a quoted line holding it is rejected).
+FIELD_MARK = "\u001f"
+BOM = "\ufeff"
 
 
-BOM = "\ufeff"
+def _unquoted(field: Column) -> Column:
+    """A field without its outer quotes (inner doubled quotes made single); '' is null."""
+    inner = F.replace(F.substring(field, 2, 1 << 30), F.lit('""'), F.lit('"'))
+    inner = F.regexp_replace(inner, '"$', "")
+    text = F.when(field.startswith('"'), inner).otherwise(field)
+    return F.when(text == "", F.lit(None)).otherwise(text)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Lines with their cleaned text, kind ('header', 'empty', 'valid', 'invalid')
     and the typed event fields (null unless valid).
 
-    A line without any double quote is split at its commas directly; only
-    quoted lines go through the full field pattern.
+    A line must match the nine-field pattern; its commas outside quotes are
+    marked and the line is split at the marks.  Each step is a single built-in
+    expression evaluated once per line.
     """
-    cleaned = lines.select("file_name", "line_no", "line").withColumn(
-        "text", F.regexp_replace(
-            F.when((F.col("line_no") == 1) & F.col("line").startswith(BOM),
-                   F.expr("substring(line, 2)")).otherwise(F.col("line")), "\r$", ""))
-    quoted = F.instr(F.col("text"), '"') > 0
-    plain = F.split(F.col("text"), ",", -1)
-    shaped = F.when(quoted, F.col("text").rlike(LINE_PATTERN)).otherwise(F.size(plain) == len(CSV_FIELDS))
-    raw = {}
-    for i, name in enumerate(CSV_FIELDS):
-        field = F.when(quoted, F.regexp_extract("text", LINE_PATTERN, i + 1)).otherwise(F.get(plain, i))
-        raw[name] = _unquote(field)
-    ts = try_parse_event_time(raw["event_time"])
+    text = F.regexp_replace(F.when((F.col("line_no") == 1) & F.col("line").startswith(BOM),
+                                   F.expr("substring(line, 2)")).otherwise(F.col("line")), "\r$", "")
+    cleaned = lines.select("file_name", "line_no", text.alias("text"))
+    # Unconditional expressions, so the optimizer evaluates each once per line.
+    parts = F.split(F.regexp_replace(F.col("text"), COMMA_OUTSIDE_QUOTES, FIELD_MARK), FIELD_MARK, -1)
+    shaped = F.col("text").rlike(LINE_PATTERN) & (F.instr(F.col("text"), FIELD_MARK) == 0)
+    split = cleaned.select("file_name", "line_no", "text", shaped.alias("_shaped"), parts.alias("_parts"))
+    fields = split.select("file_name", "line_no", "text", "_shaped",
+                          *[_unquoted(F.get(F.col("_parts"), i)).alias(f"_r_{name}")
+                            for i, name in enumerate(CSV_FIELDS)])
+
+    def raw(name):
+        return F.col(f"_r_{name}")
+
     ids_ok = F.lit(True)
     for c in ID_FIELDS:
-        ids_ok = ids_ok & (raw[c].isNull() | (raw[c].rlike(INTEGER_PATTERN) & raw[c].try_cast("bigint").isNotNull()))
-    price_ok = raw["price"].rlike(DECIMAL_PATTERN) & raw["price"].try_cast("double").isNotNull()
-    valid = shaped & ts.isNotNull() & price_ok & ids_ok
+        ids_ok = ids_ok & (raw(c).isNull() | (raw(c).rlike(INTEGER_PATTERN) & raw(c).try_cast("bigint").isNotNull()))
+    valid = (F.col("_shaped") & try_parse_event_time(raw("event_time")).isNotNull()
+             & raw("price").rlike(DECIMAL_PATTERN) & raw("price").try_cast("double").isNotNull() & ids_ok)
+    checked = fields.select("*", valid.alias("_valid"))
+    ok = F.col("_valid")
     kind = (F.when(F.col("line_no") == 1, "header").when(F.col("text") == "", "empty")
-            .when(valid, "valid").otherwise("invalid"))
-    return cleaned.select(
+            .when(ok, "valid").otherwise("invalid"))
+    return checked.select(
         "file_name", "line_no", "text", kind.alias("kind"),
-        F.when(valid, ts).alias("event_time"), F.when(valid, raw["event_type"]).alias("event_type"),
-        *[F.when(valid, raw[c].try_cast("bigint")).alias(c) for c in ("product_id", "category_id")],
-        F.when(valid, raw["category_code"]).alias("category_code"), F.when(valid, raw["brand"]).alias("brand"),
-        F.when(valid, raw["price"].try_cast("double")).alias("price"),
-        F.when(valid, raw["user_id"].try_cast("bigint")).alias("user_id"),
-        F.when(valid, raw["user_session"]).alias("user_session"))
+        F.when(ok, try_parse_event_time(raw("event_time"))).alias("event_time"),
+        F.when(ok, raw("event_type")).alias("event_type"),
+        *[F.when(ok, raw(c).try_cast("bigint")).alias(c) for c in ("product_id", "category_id")],
+        F.when(ok, raw("category_code")).alias("category_code"), F.when(ok, raw("brand")).alias("brand"),
+        F.when(ok, raw("price").try_cast("double")).alias("price"),
+        F.when(ok, raw("user_id").try_cast("bigint")).alias("user_id"),
+        F.when(ok, raw("user_session")).alias("user_session"))
+
+
+PARSED_COLUMNS = ["file_name", "line_no", "text", "kind", "event_time", "event_type", "product_id",
+                  "category_id", "category_code", "brand", "price", "user_id", "user_session"]
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:
-    """Typed event rows of the valid lines, with their file and line number."""
+    """Typed event rows of the valid lines, with their file and line number.
+
+    ``parsed`` should be stored parsed lines (partitioned by ``kind``): a filter
+    on the computed kind of an unstored parse would be pushed into the parsing
+    expressions and repeat them.
+    """
     return parsed.where(F.col("kind") == "valid").select(*VALID_COLUMNS)
 
 

@@ -78,21 +78,20 @@ def streaming_hourly_type_counts(spark: SparkSession, data_dir: str, work: str)
 
 
 def streaming_csv_ingest(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
-    """Stream delivered CSV lines into a valid-event table and a quarantine table.
+    """Stream delivered CSV lines into stored parsed lines, partitioned by kind.
 
-    Both outputs are exactly-once file sinks with their own checkpoints: a restart
-    takes every line once, and readers see only committed files.
+    One exactly-once file sink holds every line with its kind, so a restart takes
+    each line once and readers see only committed files; the valid events and
+    the quarantine are its ``kind=valid`` and ``kind=invalid`` partitions.
     """
     lines = read_stream(spark, data_dir, "event_csv_lines", EVENT_CSV_LINES_SCHEMA)
-    parsed = cl.parse_lines(lines)
-    outputs = {"events": cl.valid_events(parsed), "quarantine": cl.quarantined_lines(parsed)}
-    for name, frame in outputs.items():
-        q = (frame.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{work}/{name}-checkpoint").queryName(f"csv_{name}")
-             .trigger(availableNow=True).start(f"{work}/{name}"))
-        run_to_end(q)
-    return spark.read.parquet(f"{work}/events").select(*cl.VALID_COLUMNS)
+    parsed = cl.parse_lines(lines).select(*cl.PARSED_COLUMNS)
+    q = (parsed.writeStream.format("parquet").outputMode("append").partitionBy("kind")
+         .option("checkpointLocation", f"{work}/lines-checkpoint").queryName("csv_lines")
+         .trigger(availableNow=True).start(f"{work}/lines"))
+    run_to_end(q)
+    return cl.valid_events(spark.read.parquet(f"{work}/lines"))
 
 
 def read_quarantine(spark: SparkSession, work: str) -> DataFrame:
-    return spark.read.parquet(f"{work}/quarantine").select("file_name", "line_no", "line")
+    return cl.quarantined_lines(spark.read.parquet(f"{work}/lines"))

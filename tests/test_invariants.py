@@ -202,14 +202,13 @@ def test_summary_keeps_at_most_twenty(spark, sf001):
 
 def test_csv_stream_takes_each_line_once_across_restarts(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/event_csv_lines.parquet")
-    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
     src = tempfile.mkdtemp(prefix="cartlens-csv-src-")
     work = tempfile.mkdtemp(prefix="cartlens-csv-stream-")
     table = os.path.join(src, "event_csv_lines.parquet")
-    half = names[: len(names) // 2]
-    lines.where(F.col("file_name").isin(half)).write.parquet(table)
+    first = F.col("line_no") <= 3000
+    lines.where(first).write.parquet(table)
     sj.streaming_csv_ingest(spark, src, work)
-    lines.where(~F.col("file_name").isin(half)).write.mode("append").parquet(table)
+    lines.where(~first).write.mode("append").parquet(table)
     sj.streaming_csv_ingest(spark, src, work)
     out = sj.streaming_csv_ingest(spark, src, work)
     batch = jobs.csv_event_ingest(spark, sf001)
