@@ -335,23 +335,27 @@ def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- delivered CSV files
 
-def ingested_csv(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
-    """Every delivered line parsed once and stored partitioned by its kind
-    (header, empty, valid, invalid); reused when a complete copy exists."""
+def ingested_csv(spark: SparkSession, data_dir: str, refresh: bool = False) -> dict:
+    """Delivered lines parsed once and stored partitioned by kind (header, empty,
+    valid, invalid), with the event table and the quarantine written from the
+    stored parse; reused when a complete copy exists."""
     lines = read_event_csv_lines(spark, data_dir)
     key = store.input_fingerprint(lines, _code_version(cl, evf))
-    return store.materialize(spark, lambda: cl.parse_lines(lines).select(*cl.PARSED_COLUMNS), "csv_event_ingest",
-                             key, refresh=refresh, partition_by=["kind"])
+    builders = {"lines": lambda _w: cl.parse_lines(lines).select(*cl.PARSED_COLUMNS),
+                "events": lambda w: cl.valid_events(w["lines"]),
+                "quarantine": lambda w: cl.quarantined_lines(w["lines"])}
+    return store.materialize_set(spark, builders, "csv_event_ingest", key, refresh=refresh,
+                                 partition_by={"lines": ["kind"]})
 
 
 def csv_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed event rows of every valid delivered line, stored with the quarantine beside them."""
-    return cl.valid_events(ingested_csv(spark, data_dir))
+    return ingested_csv(spark, data_dir)["events"].select(*cl.VALID_COLUMNS)
 
 
 def csv_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered data lines that fail validation."""
-    return cl.quarantined_lines(ingested_csv(spark, data_dir))
+    return ingested_csv(spark, data_dir)["quarantine"].select("file_name", "line_no", "line")
 
 
 # ---------------------------------------------------------------- streaming
