@@ -10,7 +10,6 @@ each part, and the vocabulary behind the codes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartlens.operators import encoding as enc
 from cartlens.operators.splitting import train_test_split

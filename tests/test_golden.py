@@ -1,9 +1,7 @@
 """Hand-derived answers on tiny inputs built in the tests."""
 
-import math
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 

@@ -18,7 +18,6 @@ from cartlens.operators import trees as tr
 from cartlens.operators.ordering import row_number_within, running_totals
 from cartlens.operators.splitting import repeated_kfold, train_test_split
 from cartlens.operators.treeshap_kernel import shap_matrix
-from cartlens.sources import store
 from cartlens.streaming import jobs as sj
 
 

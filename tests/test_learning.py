@@ -1,7 +1,6 @@
 """The MLlib wiring learns a planted signal, survives a save and reload, and the
 search space draws reproducible settings."""
 
-import os
 import tempfile
 
 import pytest
