@@ -11,7 +11,7 @@ cart rows once more):
 2. ``G`` is rolled up to (session, product) for the label and the product's
    view count, and to session for view count and duration.
 3. First cart times per (user, session) and (user, session, product) come from
-   ``G`` too and are ranked with a skew-safe running count.
+   the cart rows and are ranked with a skew-safe running count.
 4. The pieces are joined on their keys; every right side is unique on its key,
    so no join fans out.
 
@@ -94,13 +94,15 @@ def purchase_dataset(events: DataFrame, wrap_days: bool = True, cart_types=CART_
              .where(F.col("_any_cart").isNotNull())
              .join(first_carts(events, cart_types), ["user_session", "product_id"]))
 
-    carts = g.where(F.col("cart_time").isNotNull() & F.col("user_id").isNotNull())
+    # First cart times come from the (filtered) cart rows alone, so the rankings
+    # never recompute the aggregation of the whole event table.
+    carts = (_events(events).where(_is_cart(cart_types) & F.col("user_id").isNotNull())
+             .groupBy("user_id", "user_session", "product_id").agg(F.min("ts").alias("first_time")))
     prev_sessions = prev_session_count(
-        carts.groupBy("user_id", "user_session").agg(F.min("cart_time").alias("first_time"))
+        carts.groupBy("user_id", "user_session").agg(F.min("first_time").alias("first_time"))
     ).select("user_id", "user_session", "num_prev_sessions")
-    prev_products = prev_product_count(
-        carts.select("user_id", "user_session", "product_id", F.col("cart_time").alias("first_time"))
-    ).select("user_id", "user_session", "product_id", "num_prev_product_views")
+    prev_products = prev_product_count(carts).select(
+        "user_id", "user_session", "product_id", "num_prev_product_views")
 
     rows = pairs.select("user_session", "product_id", "purchased", "num_views_product",
                         F.col("src.user_id").alias("user_id"), F.col("src.price").alias("price"),
