@@ -45,8 +45,15 @@ def fingerprint(*parts: str) -> str:
 
 
 def input_fingerprint(df: DataFrame, *extra: str) -> str:
-    """Fingerprint of the files a DataFrame reads, plus any extra text."""
-    return fingerprint(*sorted(df.inputFiles()), *extra)
+    """Fingerprint of the files a DataFrame reads (path, size and modification
+    time, so a table rewritten in place gets a new one), plus any extra text."""
+    spark = df.sparkSession
+    parts = []
+    for f in sorted(df.inputFiles()):
+        fs, p = _fs(spark, f)
+        status = fs.getFileStatus(p)
+        parts.append(f"{f}|{status.getLen()}|{status.getModificationTime()}")
+    return fingerprint(*parts, *extra)
 
 
 def table_root(spark: SparkSession, name: str, key: str) -> str:
