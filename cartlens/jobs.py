@@ -44,6 +44,7 @@ log = logging.getLogger("cartlens")
 
 
 def _code_version(*modules) -> str:
+    """A short hash of the package version and the source of the given modules, so stored results are rebuilt when the code that made them changes."""
     h = hashlib.sha1(cartlens.__version__.encode())
     for m in modules:
         h.update(inspect.getsource(m).encode())
@@ -53,108 +54,134 @@ def _code_version(*modules) -> str:
 # ---------------------------------------------------------------- event rows
 
 def events_with_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clickstream rows that belong to a session (non-null user_session), repeats kept."""
     return cs.events_with_session(read_shop_events(spark, data_dir))
 
 
 def event_type_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session rows with 0/1 purchase and view flags, for counting by type."""
     return cs.event_type_flags(read_shop_events(spark, data_dir))
 
 
 def cart_purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart and purchase rows of sessions: the rows that make training rows and history."""
     return cs.cart_purchase_events(read_shop_events(spark, data_dir))
 
 
 def purchase_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each product of a session was bought at any time in it: the training label."""
     return cs.purchase_label(read_shop_events(spark, data_dir))
 
 
 def session_view_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View events per session, a feature of every training row of the session."""
     return cs.session_view_count(read_shop_events(spark, data_dir))
 
 
 def product_view_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views of each product within each session, a feature of its training row."""
     return cs.product_view_count(read_shop_events(spark, data_dir))
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct category codes with their first two dotted levels (category and sub-category)."""
     return cs.category_levels(read_shop_events(spark, data_dir))
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct event time texts with the UTC instants they name."""
     return cs.parsed_event_times(read_shop_events(spark, data_dir))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UTC day, hour, minute and weekday of every distinct event time."""
     return cs.calendar_features(read_shop_events(spark, data_dir))
 
 
 def dedup_first_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest row per (event type, product, user, session)."""
     return cs.dedup_first_event(read_shop_events(spark, data_dir))
 
 
 def dedup_session_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest cart or purchase row per (session, product): the source of a training row."""
     return cs.dedup_session_product(read_shop_events(spark, data_dir))
 
 
 def user_session_first_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopper's first cart or purchase time in each session."""
     return cs.user_session_first_event(read_shop_events(spark, data_dir))
 
 
 def user_product_first_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopper's first cart or purchase time of each product in each session."""
     return cs.user_product_first_event(read_shop_events(spark, data_dir))
 
 
 def prev_session_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the shopper's earlier sessions had a cart or purchase (a history feature)."""
     return cs.prev_session_count(cs.user_session_first_event(read_shop_events(spark, data_dir)))
 
 
 def prev_product_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many earlier sessions the shopper carted or bought the same product."""
     return cs.prev_product_count(cs.user_product_first_event(read_shop_events(spark, data_dir)))
 
 
 def attach_session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First cart and purchase rows with their session's within-day duration."""
     return ss.attach_session_duration(read_shop_events(spark, data_dir))
 
 
 def ordered_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clickstream row with its position in time order."""
     return ss.ordered_events(read_shop_events(spark, data_dir))
 
 
 # ---------------------------------------------------------------- sessions
 
 def session_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last event time of every session."""
     return ss.session_bounds(read_shop_events(spark, data_dir))
 
 
 def session_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of rows of every session."""
     return ss.session_event_counts(read_shop_events(spark, data_dir))
 
 
 def session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Span of every session in seconds and minutes, and the within-day span used for training."""
     return ss.session_duration(read_shop_events(spark, data_dir))
 
 
 def multi_event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions with more than one row, with their bounds and full span."""
     return ss.multi_event_sessions(read_shop_events(spark, data_dir))
 
 
 def session_duration_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each multi-event session lasts at most, under or over an hour."""
     return ss.session_duration_bands(read_shop_events(spark, data_dir))
 
 
 def mean_session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and mean full span of multi-event sessions."""
     return ss.mean_session_duration(read_shop_events(spark, data_dir))
 
 
 def session_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-bin histogram of the minutes of multi-event sessions of at most an hour."""
     return ss.session_duration_histogram(read_shop_events(spark, data_dir))
 
 
 def events_in_long_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of sessions spanning more than an hour."""
     return ss.events_in_long_sessions(read_shop_events(spark, data_dir))
 
 
 def long_session_event_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each event type among the rows of sessions spanning more than an hour."""
     return ss.long_session_event_share(read_shop_events(spark, data_dir))
 
 
@@ -171,6 +198,7 @@ def brand_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- training table
 
 def _training_key(spark: SparkSession, events: DataFrame) -> str:
+    """Stored-copy key of the training table: its input files and code."""
     return store.input_fingerprint(events, _code_version(tt, cs, od, evf))
 
 
@@ -194,16 +222,19 @@ def materialize_or_load(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- encoding and splits
 
 def fill_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows with missing brand, category and sub-category replaced by 'unknown'."""
     rows = training_table(spark, data_dir)
     return enc.fill_unknown(rows).select("user_session", "product_id", *enc.CATEGORICAL_COLUMNS)
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer codes of brand, category and sub-category of the training rows (sorted value order)."""
     filled = enc.fill_unknown(training_table(spark, data_dir))
     return enc.label_encode(filled).select("user_session", "product_id", *enc.CATEGORICAL_COLUMNS)
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value-to-code tables behind the encoding, with the rows holding each value."""
     return enc.category_vocabulary(enc.fill_unknown(training_table(spark, data_dir)))
 
 
@@ -223,14 +254,17 @@ def encoded_split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeded 75/25 train/test assignment of every training row."""
     return sp.train_test_split(training_table(spark, data_dir)).select("user_session", "product_id", "split")
 
 
 def repeated_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold 0-3 of every encoded row in each of 3 independent repeats."""
     return sp.repeated_kfold(encoded_split_dataset(spark, data_dir))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each encoded row's 13 features as one array of doubles, next to its label and keys."""
     return enc.assemble_features(encoded_split_dataset(spark, data_dir))
 
 
@@ -242,50 +276,62 @@ def feature_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
 # ---------------------------------------------------------------- evaluation of stored scores
 
 def threshold_predict(spark: SparkSession, data_dir: str, t: float = 0.5) -> DataFrame:
+    """Each stored score turned into a 0/1 class (1 when it reaches the threshold)."""
     return mt.threshold_predict(read_model_scores(spark, data_dir), t)
 
 
 def confusion_counts(spark: SparkSession, data_dir: str, t: float = 0.5) -> DataFrame:
+    """True and false positives and negatives per model and split at a threshold."""
     return mt.confusion_counts(read_model_scores(spark, data_dir), t)
 
 
 def precision_recall_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive-class precision, recall and F1 per model and split (positive above 0.5)."""
     return mt.precision_recall_f1(read_model_scores(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall per model and split at 500 evenly spaced thresholds."""
     return mt.threshold_sweep(read_model_scores(spark, data_dir))
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision-recall curve per model and split at every distinct score."""
     return mt.pr_curve(read_model_scores(spark, data_dir))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curve per model and split at every distinct score."""
     return mt.roc_curve(read_model_scores(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact area under the ROC curve per model and split."""
     return mt.roc_auc(read_model_scores(spark, data_dir))
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate area under the ROC curve from at most 1,000 score bins, for very large score tables."""
     return mt.roc_auc_binned(read_model_scores(spark, data_dir))
 
 
 def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score and positive share in 20 equal score bins per model and split."""
     return mt.calibration_curve(read_model_scores(spark, data_dir))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score histogram per model, split and true class."""
     return mt.score_histogram(read_model_scores(spark, data_dir))
 
 
 def score_class_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, mean and exact median score per model, split and true class."""
     return mt.score_class_stats(read_model_scores(spark, data_dir))
 
 
 def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate score quartiles per model, split and true class from a mergeable sketch."""
     return mt.score_quantiles_approx(read_model_scores(spark, data_dir))
 
 
@@ -297,19 +343,23 @@ def stored_models(spark: SparkSession, data_dir: str) -> dict:
 
 
 def stored_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-odds and probability of every encoded row under each stored tree model."""
     models = stored_models(spark, data_dir)
     return tr.score_rows(encoded_split_dataset(spark, data_dir), models)
 
 
 def shap_base_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected log-odds of each stored tree model, the base that contributions add to."""
     return tr.base_values(read_table(spark, data_dir, "tree_nodes"), read_table(spark, data_dir, "tree_models"))
 
 
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact Shapley contribution of every feature to every encoded row's log-odds, per stored model."""
     return tr.shap_values(encoded_split_dataset(spark, data_dir), stored_models(spark, data_dir))
 
 
 def shap_reconstruct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's log-odds and probability rebuilt from the base value and its contributions."""
     return tr.reconstruct(shap_values(spark, data_dir), shap_base_value(spark, data_dir))
 
 
@@ -326,10 +376,12 @@ def explain_rows(spark: SparkSession, data_dir: str, model_id: str = "gbt_tuned"
 
 
 def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, the 20 features with the largest mean absolute contribution, with their spread."""
     return tr.shap_summary(shap_values(spark, data_dir))
 
 
 def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature value against contribution for product_id, hour and num_views_session."""
     return tr.shap_dependence(shap_values(spark, data_dir), encoded_split_dataset(spark, data_dir))
 
 
@@ -367,16 +419,19 @@ def stream_work_dir(spark: SparkSession, data_dir: str, name: str, table: str, *
 
 
 def streaming_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-session counts and time bounds kept up to date from the clickstream read as a stream."""
     work = stream_work_dir(spark, data_dir, "session_summary", "shop_events", sj)
     return sj.streaming_session_summary(spark, data_dir, work)
 
 
 def streaming_hourly_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event counts per UTC hour and type kept up to date from the clickstream read as a stream."""
     work = stream_work_dir(spark, data_dir, "hourly_type_counts", "shop_events", sj)
     return sj.streaming_hourly_type_counts(spark, data_dir, work)
 
 
 def streaming_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered CSV lines ingested as a stream: valid events and quarantined lines, resumable."""
     work = stream_work_dir(spark, data_dir, "csv_ingest", "event_csv_lines", sj, cl)
     return sj.streaming_csv_ingest(spark, data_dir, work)
 
@@ -384,6 +439,7 @@ def streaming_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- training and tuning
 
 def _ml_key(spark: SparkSession, data_dir: str, *modules) -> str:
+    """Stored-result key of training and tuning: input files and the code of every step."""
     events = read_shop_events(spark, data_dir)
     return store.input_fingerprint(events, _code_version(tt, cs, od, evf, ft, enc, sp, hashing, ln, *modules))
 
@@ -494,6 +550,7 @@ def refit_results(spark: SparkSession, data_dir: str) -> dict:
 
 
 def _test_report(pred: DataFrame) -> DataFrame:
+    """Precision, recall and F1 of a prediction table's positive class."""
     counts = pred.agg(F.count_if((F.col("prediction") == 1) & (F.col("label") == 1)).alias("tp"),
                       F.count_if((F.col("prediction") == 1) & (F.col("label") != 1)).alias("fp"),
                       F.count_if((F.col("prediction") == 0) & (F.col("label") == 1)).alias("fn"))
