@@ -44,7 +44,8 @@ log = logging.getLogger("cartlens")
 
 
 def _code_version(*modules) -> str:
-    """A short hash of the package version and the source of the given modules, so stored results are rebuilt when the code that made them changes."""
+    """A short hash of the package version and the source of the given modules,
+    so stored results are rebuilt when the code that made them changes."""
     h = hashlib.sha1(cartlens.__version__.encode())
     for m in modules:
         h.update(inspect.getsource(m).encode())
