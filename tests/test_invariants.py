@@ -215,3 +215,13 @@ def test_csv_stream_takes_each_line_once_across_restarts(spark, sf001):
     assert out.select("file_name", "line_no").distinct().count() == out.count()
     assert out.exceptAll(batch).count() == 0
     assert sj.read_quarantine(spark, work).count() == jobs.csv_ingest_quarantine(spark, sf001).count()
+
+
+def test_validation_report_has_every_section(spark, sf0001):
+    report = jobs.validate_model_report(spark, sf0001).toPandas()
+    assert set(report["section"]) == {"calibration", "score_density", "roc", "precision_recall", "auc",
+                                      "shap_summary"}
+    auc = report[report.section == "auc"]["value"].iloc[0]
+    assert 0.0 <= auc <= 1.0
+    test_rows = jobs.encoded_split_dataset(spark, sf0001).where("split = 'test'").count()
+    assert report[report.section == "calibration"]["n"].sum() == test_rows
