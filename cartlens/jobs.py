@@ -196,6 +196,11 @@ def brand_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return fn.brand_variants(read_shop_events(spark, data_dir))
 
 
+def sessions_by_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active, carting and buying sessions per UTC weekday and hour."""
+    return fn.sessions_by_hour_of_week(read_shop_events(spark, data_dir))
+
+
 # ---------------------------------------------------------------- training table
 
 def _training_key(spark: SparkSession, events: DataFrame) -> str:

@@ -46,3 +46,28 @@ def brand_variants(events: DataFrame) -> DataFrame:
     keyed = spellings.withColumn("brand_key", F.lower(F.trim(F.col("brand"))))
     shared = keyed.groupBy("brand_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     return keyed.join(shared, "brand_key", "left_semi").select("brand_key", "brand", "n_rows", "n_products")
+
+
+def sessions_by_hour_of_week(events: DataFrame) -> DataFrame:
+    """Active, carting and buying sessions per UTC weekday (Monday 0) and hour,
+    with the share of carting sessions that bought, to size campaigns by time of
+    week.  A session counts once in every slot where it has an event of the kind.
+
+    As in the funnel, rows are first reduced to one per (slot, session), so a hot
+    session adds at most 168 rows to the final 168-group aggregation.
+    """
+    ts = ev.parse_event_time("event_time")
+    e = (events_with_session(events).where(F.col("event_time").isNotNull())
+         .select(ev.utc_weekday(ts).alias("weekday"), ev.utc_hour(ts).alias("hour"), "user_session", "event_type"))
+    per_session = e.groupBy("weekday", "hour", "user_session").agg(
+        F.count(F.lit(1)).alias("_events"),
+        F.max(ev.type_flag("event_type", "cart")).alias("carted"),
+        F.max(ev.type_flag("event_type", "purchase")).alias("bought"))
+    out = per_session.groupBy("weekday", "hour").agg(
+        F.sum("_events").cast("bigint").alias("n_events"),
+        F.count(F.lit(1)).alias("n_active_sessions"),
+        F.sum("carted").cast("bigint").alias("n_carting_sessions"),
+        F.sum("bought").cast("bigint").alias("n_buying_sessions"))
+    return out.select("weekday", "hour", "n_events", "n_active_sessions", "n_carting_sessions",
+                      "n_buying_sessions",
+                      safe_ratio("n_buying_sessions", "n_carting_sessions").alias("purchase_rate"))

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartlens.operators import funnel as fn
 from cartlens.operators import metrics as mt
 from cartlens.operators import sessions as ss
 from cartlens.operators import trees as tr
@@ -70,6 +71,17 @@ def test_brand_vocabulary(golden):
     assert brands == {"acme": 0, "bolt": 1, "unknown": 2, "zeta": 3}
 
 
+def test_sessions_by_hour_of_week(golden):
+    # 2019-10-01 is a Tuesday (1); s4 spans Sunday 23h and Monday 0h and counts in both;
+    # the row without a session is left out.
+    got = {(r.weekday, r.hour): (r.n_events, r.n_active_sessions, r.n_carting_sessions, r.n_buying_sessions,
+                                 r.purchase_rate)
+           for r in fn.sessions_by_hour_of_week(golden).collect()}
+    assert got == {(1, 10): (7, 1, 1, 1, 1.0), (2, 9): (1, 1, 0, 0, 0.0), (3, 8): (1, 1, 1, 0, 0.0),
+                   (4, 9): (1, 1, 0, 0, 0.0), (6, 23): (1, 1, 0, 1, 0.0), (0, 0): (1, 1, 0, 0, 0.0),
+                   (0, 13): (1, 1, 1, 0, 0.0)}
+
+
 # Invented scores with ties and values on bin edges.
 GOLDEN_SCORES = [(1, 0.9), (1, 0.8), (1, 0.6), (1, 0.3), (0, 0.8), (0, 0.7), (0, 0.5), (0, 0.1), (0, 0.05), (0, 0.0)]
 
