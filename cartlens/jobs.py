@@ -354,6 +354,13 @@ def stored_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.score_rows(encoded_split_dataset(spark, data_dir), models)
 
 
+def model_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily label rate and mean score of each stored tree model over the training
+    rows, dated by their first cart, to watch calibration drift."""
+    return mt.daily_score_rates(stored_model_score(spark, data_dir),
+                                tt.first_cart_days(read_shop_events(spark, data_dir)))
+
+
 def shap_base_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected log-odds of each stored tree model, the base that contributions add to."""
     return tr.base_values(read_table(spark, data_dir, "tree_nodes"), read_table(spark, data_dir, "tree_models"))

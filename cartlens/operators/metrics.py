@@ -234,3 +234,22 @@ def score_quantiles_approx(scores: DataFrame, accuracy: int = 10000, groups: Seq
     return s.groupBy(*groups, label).agg(F.count(F.lit(1)).alias("n_rows"), q.alias("_q")).select(
         *groups, label, "n_rows", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
         F.col("_q")[2].alias("q75"))
+
+
+def daily_score_rates(scores: DataFrame, days: DataFrame) -> DataFrame:
+    """Per model and day: rows, positive labels, label rate, mean score and their
+    gap (mean score minus label rate), to watch a stored model's calibration
+    drift over time.
+
+    ``scores`` holds one row per (model, user_session, product_id) and ``days``
+    one row per (user_session, product_id), so the join does not fan out; the
+    (model, day) groups are few and aggregate map-side first.
+    """
+    s = scores.where(F.col("score").isNotNull()).join(days, ["user_session", "product_id"])
+    out = s.groupBy("model_id", "day").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("label").cast("bigint").alias("n_positive"),
+        F.avg("score").alias("mean_score"))
+    return out.select("model_id", "day", "n_rows", "n_positive",
+                      safe_ratio("n_positive", "n_rows").alias("label_rate"), "mean_score",
+                      (F.col("mean_score") - safe_ratio("n_positive", "n_rows")).alias("score_gap"))

@@ -75,6 +75,14 @@ def first_carts(events: DataFrame, cart_types=CART_TYPES) -> DataFrame:
     return e.groupBy("user_session", "product_id").agg(F.min(source).alias("src"))
 
 
+def first_cart_days(events: DataFrame, cart_types=CART_TYPES) -> DataFrame:
+    """The UTC day of each (session, product)'s earliest cart or purchase row: the
+    day its training row describes.  One row per key, from the cart rows only."""
+    e = _events(events).where(_is_cart(cart_types))
+    return (e.groupBy("user_session", "product_id").agg(F.min("ts").alias("_first"))
+            .select("user_session", "product_id", ev.utc_date("_first").alias("day")))
+
+
 def purchase_dataset(events: DataFrame, wrap_days: bool = True, cart_types=CART_TYPES) -> DataFrame:
     """Build the training table from raw events (see the module docstring)."""
     g = session_product_user_groups(events, cart_types)

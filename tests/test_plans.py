@@ -12,7 +12,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 
 JVM_ONLY = ["session_bounds", "multi_event_sessions", "dedup_first_event", "long_session_event_share",
             "threshold_sweep", "pr_curve", "roc_auc", "calibration_curve", "score_class_stats",
-            "conversion_funnel", "sessions_by_hour_of_week", "csv_ingest_quarantine"]
+            "conversion_funnel", "sessions_by_hour_of_week", "model_drift_by_day", "csv_ingest_quarantine"]
 
 
 def plan_text(df) -> str:
