@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm.byte_bpe import decode_tokens, encode_texts
+from cartlens.llm.quality_rules import POLICIES, passes, rule_ledger
 from cartlens.llm.token_counts import count_tokens
 from cartlens.sources.tables import read_table
 
@@ -29,3 +30,12 @@ def document_tokens_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "tokens", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"))
     return decode_tokens(encoded, ranks).withColumn("decoded_sha256", F.sha2("bytes", 256)).drop("bytes")
+
+
+def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measurements, failed rules, and whether the strict policy keeps it."""
+    ledger = rule_ledger(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~passes(POLICIES["length-and-repetition"])).alias("base_failed"), passes(POLICIES["strict"]).alias("kept"),
+        "failed", "n_capitals", "n_lines")
