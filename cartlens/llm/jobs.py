@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm.byte_bpe import decode_tokens, encode_texts
+from cartlens.llm.compression_quality import fit_quality, score_quality
 from cartlens.llm.quality_rules import POLICIES, passes, rule_ledger
 from cartlens.llm.token_counts import count_tokens
 from cartlens.sources.tables import read_table
@@ -39,3 +40,13 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~passes(POLICIES["length-and-repetition"])).alias("base_failed"), passes(POLICIES["strict"]).alias("kept"),
         "failed", "n_capitals", "n_lines")
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of a good quality label; a third of the ids is held out of training."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_quality(docs, labels.where(~held_out))
+    return score_quality(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
