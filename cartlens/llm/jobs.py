@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartlens.llm.byte_bpe import decode_tokens, encode_texts
 from cartlens.llm.compression_quality import fit_quality, score_quality
 from cartlens.llm.quality_rules import POLICIES, passes, rule_ledger
+from cartlens.llm.simhash import near_duplicates
 from cartlens.llm.token_counts import count_tokens
 from cartlens.sources.tables import read_table
 
@@ -50,3 +51,9 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the near-duplicate group it belongs to."""
+    found = near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
