@@ -12,6 +12,7 @@ from cartlens.llm.compression_quality import fit_quality, score_quality
 from cartlens.llm.quality_rules import POLICIES, passes, rule_ledger
 from cartlens.llm.simhash import near_duplicates
 from cartlens.llm.token_counts import count_tokens
+from cartlens.llm.vector_search import top_k, usable, whole_steps
 from cartlens.sources.tables import read_table
 
 
@@ -57,3 +58,11 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the near-duplicate group it belongs to."""
     found = near_duplicates(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings with the largest inner product for each hundredth id, over components in steps of 1/1024."""
+    rows = read_table(spark, data_dir, "embeddings").where(usable(F.col("embedding"))) \
+        .select("vec_id", whole_steps(F.col("embedding")).alias("vector"))
+    return top_k(rows, F.col("vec_id") % 100 == 0, k=10, id_col="vec_id") \
+        .select("query_id", "rank", F.col("id").alias("vec_id"), "score")
