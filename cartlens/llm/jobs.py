@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.byte_bpe import decode_tokens, encode_texts
 from cartlens.llm.compression_quality import fit_quality, score_quality
+from cartlens.llm.language_model import score_texts, train
 from cartlens.llm.quality_rules import POLICIES, passes, rule_ledger
 from cartlens.llm.simhash import near_duplicates
 from cartlens.llm.token_counts import count_tokens
@@ -66,3 +67,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("vec_id", whole_steps(F.col("embedding")).alias("vector"))
     return top_k(rows, F.col("vec_id") % 100 == 0, k=10, id_col="vec_id") \
         .select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 chance by word counts and by the context model; a fifth of the ids is held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    return score_texts(docs, train(docs.where(~held_out))).withColumn("held_out", held_out)
