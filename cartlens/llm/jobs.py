@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartlens.llm.byte_bpe import decode_tokens, encode_texts
 from cartlens.llm.compression_quality import fit_quality, score_quality
 from cartlens.llm.language_model import score_texts, train
+from cartlens.llm.mixing import mixing_rates
 from cartlens.llm.quality_rules import POLICIES, passes, rule_ledger
 from cartlens.llm.simhash import near_duplicates
 from cartlens.llm.token_counts import count_tokens
@@ -74,3 +75,18 @@ def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     return score_texts(docs, train(docs.where(~held_out))).withColumn("held_out", held_out)
+
+
+#: Shares of languages wanted in a training mix.
+LANGUAGE_SHARES = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
+
+
+def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of the documents that people have looked at."""
+    return read_table(spark, data_dir, "documents").select("doc_id", F.col("lang").alias("domain")) \
+        .join(read_table(spark, data_dir, "labels").select("doc_id").distinct(), "doc_id", "left_semi")
+
+
+def document_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document so that the languages have their shares of the tokens."""
+    return mixing_rates(read_table(spark, data_dir, "documents"), language_labels(spark, data_dir), LANGUAGE_SHARES, least_rate=1.0)
