@@ -37,7 +37,7 @@ from cartlens.sources import csv_lines as cl
 from cartlens.sources import models as md
 from cartlens.sources import store
 from cartlens.streaming import jobs as sj
-from cartlens.sources.tables import read_event_csv_lines, read_model_scores, read_shop_events, read_table
+from cartlens.sources.tables import read_event_csv_lines, read_model_scores, read_shop_events, read_table, table_path
 
 
 log = logging.getLogger("cartlens")
@@ -426,9 +426,9 @@ def csv_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 def stream_work_dir(spark: SparkSession, data_dir: str, name: str, table: str, *modules) -> str:
-    """Checkpoint and sink folder of a streaming job for this input and code version."""
-    src = read_table(spark, data_dir, table)
-    return store.table_root(spark, "streams/" + name, store.input_fingerprint(src, _code_version(*modules)))
+    """Checkpoint and sink folder of a streaming job for this table and code version;
+    files that arrive later belong to the same stream."""
+    return store.table_root(spark, "streams/" + name, store.fingerprint(table_path(data_dir, table), _code_version(*modules)))
 
 
 def streaming_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,63 +457,63 @@ def _ml_key(spark: SparkSession, data_dir: str, *modules) -> str:
     return store.input_fingerprint(events, _code_version(tt, cs, od, evf, ft, enc, sp, hashing, ln, *modules))
 
 
-def training_results(spark: SparkSession, data_dir: str, parallelism: int = 8) -> dict:
-    """Cross-validation and holdout metrics, the holdout model and its test
-    probabilities as fitted; computed once per input and stored."""
+def holdout_results(spark: SparkSession, data_dir: str) -> dict:
+    """Metrics, test predictions and stored model of the default classifier fitted
+    on the train part; one fit per input, then reused."""
     encoded = encoded_split_dataset(spark, data_dir)
     key = _ml_key(spark, data_dir, trn)
     model_root = store.table_root(spark, "models/holdout", key)
-    state: dict = {}
-
-    def rows(_w):
-        out, model = trn.train_cross_validate(encoded, ln.DEFAULT_PARAMS, parallelism=parallelism)
-        state["model"] = model
-        state["path"] = md.save_model(spark, model, model_root, "holdout")
-        return out
-
-    def before(_w):
-        if "model" not in state:
-            path = md.latest_model_path(spark, model_root)
-            state["model"] = md.load_model(path)
-        test = ln.model_frame(encoded.where(F.col("split") == "test"))
-        return ln.predictions(state["model"], test)
-
-    tables = store.materialize_set(spark, {"metrics": rows, "test_predictions": before}, "training", key)
-    path = md.latest_model_path(spark, model_root)
-    summary = trn.cv_summary(tables["metrics"]).first()
+    fitted: dict = {}
+
+    def metrics(_w):
+        rows, fitted["model"] = trn.fit_holdout(encoded)
+        md.save_model(spark, fitted["model"], model_root, "holdout")
+        return rows
+
+    def predictions(_w):
+        return ln.predictions(fitted["model"], ln.model_frame(encoded.where(F.col("split") == "test")))
+
+    tables = store.materialize_set(spark, {"metrics": metrics, "test_predictions": predictions}, "holdout", key)
+    return tables | {"model_path": md.latest_model_path(spark, model_root)}
+
+
+def cross_validation_metrics(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
+    """Metric rows of the 12 fold models; computed once per input and stored."""
+    rows = store.materialize(
+        spark, lambda: trn.cross_validate(encoded_split_dataset(spark, data_dir), parallelism=parallelism),
+        "cross_validation", _ml_key(spark, data_dir, trn))
+    summary = trn.cv_summary(rows).first()
     log.info("mean train F1 %.4f, mean test F1 %.4f over the folds", summary[0] or 0.0, summary[1] or 0.0)
-    tables["model_path"] = path
-    return tables
+    return rows
 
 
 def train_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated 4-fold cross-validation on all rows and a holdout fit: 26 metric rows."""
-    return training_results(spark, data_dir)["metrics"].select(*trn.CV_COLUMNS)
+    return cross_validation_metrics(spark, data_dir).unionByName(holdout_results(spark, data_dir)["metrics"]) \
+        .select(*trn.CV_COLUMNS)
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test F1 of each of the 12 fold models."""
-    m = training_results(spark, data_dir)["metrics"].where(F.col("stage") == "cv")
-    return m.groupBy("repeat", "fold").agg(
+    return cross_validation_metrics(spark, data_dir).groupBy("repeat", "fold").agg(
         F.max(F.when(F.col("side") == "train", F.col("f1"))).alias("train_f1"),
         F.max(F.when(F.col("side") == "test", F.col("f1"))).alias("test_f1"))
 
 
 def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """F1, precision and recall of the holdout model on the train and test parts."""
-    m = training_results(spark, data_dir)["metrics"].where(F.col("stage") == "holdout")
-    return m.select("side", "f1", "precision", "recall")
+    return holdout_results(spark, data_dir)["metrics"].select("side", "f1", "precision", "recall")
 
 
 def gbt_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row probabilities and classes of the default model fitted on the train part."""
-    return training_results(spark, data_dir)["test_predictions"].select(
+    return holdout_results(spark, data_dir)["test_predictions"].select(
         "user_session", "product_id", "label", "probability", "prediction")
 
 
 def saved_model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities of the fitted holdout model against those of its stored copy, loaded anew."""
-    results = training_results(spark, data_dir)
+    results = holdout_results(spark, data_dir)
     loaded = md.load_model(results["model_path"])
     test = ln.model_frame(encoded_split_dataset(spark, data_dir).where(F.col("split") == "test"))
     after = ln.predictions(loaded, test).select("user_session", "product_id",

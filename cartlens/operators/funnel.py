@@ -12,7 +12,8 @@ from cartlens.operators.clickstream import events_with_session
 
 def conversion_funnel(events: DataFrame) -> DataFrame:
     """Sessions that viewed, carted and bought a product per UTC day and top-level
-    category (a missing category is 'unknown'), with cart and purchase rates.
+    category (a missing category is 'unknown').  The cart rate is the share of
+    viewing sessions that carted, the purchase rate that of carting sessions that bought.
 
     Sessions are first reduced to one row per (day, category, session) with three
     flags, so a very active session adds one row to the second aggregation.
@@ -28,10 +29,12 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
     out = per_session.groupBy("day", "category").agg(
         F.sum("viewed").cast("bigint").alias("n_viewing_sessions"),
         F.sum("carted").cast("bigint").alias("n_carting_sessions"),
-        F.sum("bought").cast("bigint").alias("n_buying_sessions"))
+        F.sum("bought").cast("bigint").alias("n_buying_sessions"),
+        F.sum(F.col("viewed") * F.col("carted")).alias("_viewed_carted"),
+        F.sum(F.col("carted") * F.col("bought")).alias("_carted_bought"))
     return out.select("day", "category", "n_viewing_sessions", "n_carting_sessions", "n_buying_sessions",
-                      safe_ratio("n_carting_sessions", "n_viewing_sessions").alias("cart_rate"),
-                      safe_ratio("n_buying_sessions", "n_carting_sessions").alias("purchase_rate"))
+                      safe_ratio("_viewed_carted", "n_viewing_sessions").alias("cart_rate"),
+                      safe_ratio("_carted_bought", "n_carting_sessions").alias("purchase_rate"))
 
 
 def brand_variants(events: DataFrame) -> DataFrame:
@@ -67,7 +70,8 @@ def sessions_by_hour_of_week(events: DataFrame) -> DataFrame:
         F.sum("_events").cast("bigint").alias("n_events"),
         F.count(F.lit(1)).alias("n_active_sessions"),
         F.sum("carted").cast("bigint").alias("n_carting_sessions"),
-        F.sum("bought").cast("bigint").alias("n_buying_sessions"))
+        F.sum("bought").cast("bigint").alias("n_buying_sessions"),
+        F.sum(F.col("carted") * F.col("bought")).alias("_carted_bought"))
     return out.select("weekday", "hour", "n_events", "n_active_sessions", "n_carting_sessions",
                       "n_buying_sessions",
-                      safe_ratio("n_buying_sessions", "n_carting_sessions").alias("purchase_rate"))
+                      safe_ratio("_carted_bought", "n_carting_sessions").alias("purchase_rate"))

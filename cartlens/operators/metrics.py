@@ -165,17 +165,25 @@ def roc_auc(scores: DataFrame, groups: Sequence[str] = GROUPS, label: str = "lab
     return _auc_from_totals(_descending_totals(s, list(groups), label), list(groups))
 
 
-def roc_auc_binned(scores: DataFrame, bins: int = 1000, groups: Sequence[str] = GROUPS,
-                   label: str = "label") -> DataFrame:
-    """Approximate AUC from scores cut into ``bins`` equal-width bins over each
-    group's score range; the running totals run over at most ``bins`` rows."""
-    groups = list(groups)
+def roc_auc_binned(scores: DataFrame, groups: Sequence[str] = GROUPS, label: str = "label") -> DataFrame:
+    """Approximate AUC from scores cut at 255 quantiles of each group's negative rows.
+
+    A bin between two cuts holds about 1/256 of the negatives, however the scores
+    are spread, and a score equal to a cut has a bin of its own, so frequent scores
+    stay exact.  The running totals run over at most 511 rows per group.
+    """
+    groups, n = list(groups), 256
     s = clean_scores(scores)
-    rng = s.groupBy(*groups).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    b = F.when(width > 0, F.least(F.floor((F.col("score") - F.col("_lo")) / width * float(bins)),
-                                  F.lit(bins - 1))).otherwise(F.lit(0)).cast("int")
-    binned = s.join(F.broadcast(rng), groups).groupBy(*groups, b.alias("bin")).agg(
+    cuts = s.where(F.col(label) != 1).groupBy(*groups).agg(
+        F.percentile_approx("score", [i / n for i in range(1, n)], 100_000).alias("_cuts"))
+    placed = s.join(cuts, groups, "left").withColumn("_below", F.lit(0))  # cuts below the score, by binary search
+    step = n // 2
+    while step:
+        placed = placed.withColumn("_below", F.col("_below") + F.when(
+            F.get("_cuts", F.col("_below") + (step - 1)) < F.col("score"), step).otherwise(0))
+        step //= 2
+    on_cut = F.coalesce(F.get("_cuts", F.col("_below")) == F.col("score"), F.lit(False)).cast("int")
+    binned = placed.groupBy(*groups, (F.col("_below") * 2 + on_cut).alias("bin")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
     w = Window.partitionBy(*groups).orderBy(F.col("bin").desc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -87,7 +87,8 @@ def equal_width_histogram(df: DataFrame, value: str, group_cols: list[str], bins
     floor((v - lo) / w), corrected against the exact edges lo + i*w so that a
     value on an edge lands in the bin that starts there.
     """
-    stats = df.groupBy(*group_cols).agg(F.min(value).alias("_lo0"), F.max(value).alias("_hi0"))
+    stats = df.groupBy(*group_cols).agg(F.min(value).alias("_lo0"), F.max(value).alias("_hi0")) \
+        .where(F.col("_lo0").isNotNull())
     stats = stats.select(*group_cols,
                          F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
                          F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"))

@@ -4,8 +4,7 @@ A delivery is a set of files whose first line is the header
 ``event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session``.
 Cleaning removes one leading U+FEFF from line 1 and one trailing carriage
 return from every line.  A data line is valid when it splits into exactly nine
-fields (a field is either unquoted text without commas or quotes, or a quoted
-text whose inner quotes are doubled), its event_time is a real
+fields at the commas outside double quotes, its quotes are paired, its event_time is a real
 'YYYY-MM-DD HH:MM:SS UTC' time, its price is a decimal number and its ids are
 empty or 64-bit integers.  Everything is a per-line projection, so the job
 scales with the number of lines and needs no shuffle.
@@ -20,7 +19,9 @@ from cartlens.functions.events import try_parse_event_time
 
 CSV_HEADER = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
 CSV_FIELDS = CSV_HEADER.split(",")
-_FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
+# Text without commas, save between quotes.  The quantifiers never give anything
+# back, so a field of any length is matched in one pass and without recursion.
+_FIELD = r'(?:[^,"]++|"[^"]*+")*+'
 LINE_PATTERN = "^" + ",".join([_FIELD] * len(CSV_FIELDS)) + "$"
 INTEGER_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?$"
@@ -30,11 +31,6 @@ VALID_COLUMNS = ["file_name", "line_no", "event_time", "event_type", "product_id
                  "category_code", "brand", "price", "user_id", "user_session"]
 
 
-# Commas followed by an even number of quotes lie outside quoted fields.
-COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-# Marks field boundaries of quoted lines before splitting (a control character that
-# delivered text does not hold; a quoted line holding it is rejected).
-FIELD_MARK = "\u001f"
 BOM = "\ufeff"
 
 
@@ -50,16 +46,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Lines with their cleaned text, kind ('header', 'empty', 'valid', 'invalid')
     and the typed event fields (null unless valid).
 
-    A line must match the nine-field pattern; its commas outside quotes are
-    marked and the line is split at the marks.  Each step is a single built-in
+    A line must match the nine-field pattern.  Each step is a single built-in
     expression evaluated once per line.
     """
     text = F.regexp_replace(F.when((F.col("line_no") == 1) & F.col("line").startswith(BOM),
                                    F.expr("substring(line, 2)")).otherwise(F.col("line")), "\r$", "")
     cleaned = lines.select("file_name", "line_no", text.alias("text"))
     # Unconditional expressions, so the optimizer evaluates each once per line.
-    parts = F.split(F.regexp_replace(F.col("text"), COMMA_OUTSIDE_QUOTES, FIELD_MARK), FIELD_MARK, -1)
-    shaped = F.col("text").rlike(LINE_PATTERN) & (F.instr(F.col("text"), FIELD_MARK) == 0)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), F.col("text")), F.lit(f",({_FIELD})"), F.lit(1))
+    shaped = F.col("text").rlike(LINE_PATTERN)
     split = cleaned.select("file_name", "line_no", "text", shaped.alias("_shaped"), parts.alias("_parts"))
     fields = split.select("file_name", "line_no", "text", "_shaped",
                           *[_unquoted(F.get(F.col("_parts"), i)).alias(f"_r_{name}")

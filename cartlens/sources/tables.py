@@ -54,21 +54,3 @@ def read_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_event_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "event_csv_lines").select(*EVENT_CSV_LINES_SCHEMA.fieldNames())
-
-
-def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read event CSV files with a header under the explicit event schema (no type inference).
-
-    Lines that do not fit the schema are dropped by the reader; use
-    :mod:`cartlens.sources.csv_lines` to validate line by line and keep the rejects.
-    """
-    return (spark.read.option("header", "true").option("mode", "DROPMALFORMED")
-            .option("escape", '"').schema(SHOP_EVENTS_SCHEMA).csv(path))
-
-
-def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table as CSV files with a header (for hand-off to other tools)."""
-    writer = df.write.mode("errorifexists").option("header", "true")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
