@@ -103,6 +103,16 @@ def passes(policy: Sequence[str], rules: Mapping[str, str] = RULES) -> Column:
     return F.col("failed").bitwiseAND(F.lit(mask(policy, rules))) == 0
 
 
+def keep_passing(ledger: DataFrame, policy: Sequence[str], rules: Mapping[str, str] = RULES) -> DataFrame:
+    """The ledger rows that fail none of the policy's rules.
+
+    The optimizer moves a filter below the measurements and repeats them inside
+    it; a row number that the filter reads keeps it above them.
+    """
+    numbered = ledger.withColumn("_number", F.monotonically_increasing_id())
+    return numbered.where(passes(policy, rules) & (F.col("_number") >= 0)).drop("_number")
+
+
 def ablations(ledger: DataFrame, policies: Mapping[str, Sequence[str]] = POLICIES,
               rules: Mapping[str, str] = RULES) -> DataFrame:
     """What each rule of each policy does: ``policy``, ``rule``, ``rejected`` (documents that fail the rule),

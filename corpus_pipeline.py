@@ -12,7 +12,7 @@ from cartlens.llm.byte_bpe import encode_texts
 from cartlens.llm.compression_quality import fit_quality, score_quality
 from cartlens.llm.jobs import LANGUAGE_SHARES, language_labels, tokenizer_file
 from cartlens.llm.mixing import mixing_rates, repeat_documents
-from cartlens.llm.quality_rules import POLICIES, passes, rule_ledger
+from cartlens.llm.quality_rules import POLICIES, keep_passing, rule_ledger
 from cartlens.llm.simhash import drop_near_duplicates
 from cartlens.sources.store import table_root, write_new
 from cartlens.sources.tables import read_table
@@ -21,7 +21,7 @@ from cartlens.sources.tables import read_table
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every rule of the strict policy."""
     ledger = rule_ledger(docs.select("text", F.struct(*docs.columns).alias("_row")))
-    return ledger.where(passes(POLICIES["strict"])).select("_row.*")
+    return keep_passing(ledger, POLICIES["strict"]).select("_row.*")
 
 
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
