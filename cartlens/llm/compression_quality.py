@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cartlens.llm.texts import slices, whole_text, with_text
 
 #: Texts are compressed in blocks of so many bytes, so that the dictionary matters all along a long one.
-BLOCK = 1 << 14
+BLOCK = 1 << 12
 #: Characters of one labelled text that may enter a dictionary.
 WINDOW = 4096
 
