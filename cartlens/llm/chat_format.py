@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.llm.texts import SpacePieces, slices, whole_text
 from cartlens.llm.token_counts import TokenCounter
 
 #: A turn is "### role: text</turn>\n"; a backslash stands before each of these characters inside role and text.
@@ -84,23 +85,31 @@ def format_conversations(turns: DataFrame, vocabulary_path: str, budget: int = 1
     holds at most ``budget`` tokens of turns, or one new turn that is longer.
     Tokens are those of the vocabulary.  A null text or role counts as empty;
     turns with equal numbers follow role and text, and repeated rows are turns of
-    their own.  Rows with a null conversation id form one conversation.  A task
-    reads its conversations turn by turn and holds one window at a time.
+    their own.  Rows with a null conversation id form one conversation.  Tokens are
+    counted where the rows lie, so a long conversation shares that work out; then a
+    task reads its conversations turn by turn and holds one window at a time.
     """
     file = turns.sparkSession.sparkContext.broadcast(Path(vocabulary_path).read_bytes())
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
+
+    def count(batches):
+        counter = TokenCounter(file.value)
+        pieces = SpacePieces(counter.count, counter.specials)
+        for batch in slices(batches):
+            written = map(write_turn, batch["role"].to_pylist(), batch["text"].to_pylist())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([sum(pieces.of(t)) for t in written], pa.int64())],
+                                             names=[*batch.schema.names, "tokens"])
 
     def run(batches):
-        counter, current, open_ = TokenCounter(file.value), None, None
+        current, open_ = None, None
         for batch in batches:
             out = []
-            for conv, _, role, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for conv, _, role, text, tokens in zip(*(c.to_pylist() for c in batch.columns)):
                 if open_ is None or conv != current:
                     if open_:
                         out.append((current, *open_.window()))
                     current, open_ = conv, _Windows(budget, history)
-                turn = write_turn(role, text)
-                out += [(current, *w) for w in open_.add(role, turn, counter.count(turn))]
+                out += [(current, *w) for w in open_.add(role, write_turn(role, text), tokens)]
             yield _batch(out)
         if open_:
             yield _batch([(current, *open_.window())])
@@ -110,7 +119,8 @@ def format_conversations(turns: DataFrame, vocabulary_path: str, budget: int = 1
                                           names=["conv_id", "window", "text", "new_from", "loss"])
 
     kinds = [pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))]
-    return rows.withColumn("conv_id", F.col("conv_id").cast("long")).repartition("conv_id") \
+    counted = rows.mapInArrow(count, rows.withColumn("tokens", F.lit(0).cast("long")).schema)
+    return counted.repartition("conv_id") \
         .sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(run, f"conv_id long, {_WINDOW}")
 
 
