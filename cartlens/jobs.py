@@ -378,14 +378,14 @@ def shap_reconstruct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_rows(spark: SparkSession, data_dir: str, model_id: str = "gbt_tuned",
                  keys: DataFrame | None = None) -> DataFrame:
-    """Labelled contributions for picked rows; by default every row of the test split."""
+    """Labelled contributions for picked rows; by default every row of the test split.
+
+    Only the picked rows are explained, and only under the one model.
+    """
     rows = encoded_split_dataset(spark, data_dir)
-    if keys is None:
-        keys = rows.where(rows.split == "test").select("user_session", "product_id")
-    models = stored_models(spark, data_dir)
-    phi = tr.shap_values(rows, models)
-    recon = tr.reconstruct(phi, shap_base_value(spark, data_dir))
-    return tr.explain_rows(phi, recon, rows, keys, models[model_id].features, model_id)
+    picked = rows.where(rows.split == "test") if keys is None else rows.join(keys, ["user_session", "product_id"], "left_semi")
+    model = stored_models(spark, data_dir)[model_id]
+    return tr.explain_rows(tr.shap_values(picked, {model_id: model}), shap_base_value(spark, data_dir), picked, model.features)
 
 
 def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -225,3 +225,10 @@ def test_validation_report_has_every_section(spark, sf0001):
     assert 0.0 <= auc <= 1.0
     test_rows = jobs.encoded_split_dataset(spark, sf0001).where("split = 'test'").count()
     assert report[report.section == "calibration"]["n"].sum() == test_rows
+
+
+def test_explain_rows_filters_before_explaining(spark, sf001):
+    plan = jobs.explain_rows(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    explained = plan[plan.index("MapInPandas"):]
+    assert plan.count("MapInPandas") == 1
+    assert "= test" in explained[:explained.index("Relation")]
