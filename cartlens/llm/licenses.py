@@ -6,46 +6,48 @@ Notices are compared with templates by the cosine of their TF-IDF vectors.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.llm.license_templates import common_licenses
 from cartlens.llm.texts import whole_text
 
-#: Usual notices of common licences, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license. Redistribution and use in source and binary forms",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License. Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3",
-    "MIT": "Released under the MIT License. Permission is hereby granted, free of charge",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
-#: A line that speaks of a licence, and the names of files that license a whole directory.
-NOTICE_LINE = r"(?i)licen[cs]|copyright|spdx|creative commons|permission is hereby granted"
+#: A line that speaks of a licence, and the names of files that license a whole directory.  Lines that only name the holder say nothing of it.
+NOTICE_LINE = r"(?i)licen[cs]|spdx|creative commons|permission (is hereby granted|to use)|redistribution|copyright (notice|holder)"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
+#: The licence expression after an SPDX tag, and what tells later versions of a licence from only that one.
+SPDX_TAG = r"SPDX-License-Identifier:\s*(\(*\w[\w.+-]*\)*( +(AND|OR|WITH) +\(*\w[\w.+-]*\)*)*)"
+SPDX_RANGE = r"(-only|-or-later|\+)(?=[ )]|$)"
 _TERM = r"[^\p{L}\p{N}]+"
 
 
-def _template_vectors(templates: Mapping[str, str]) -> tuple[dict[str, tuple[float, list[float]]], float]:
-    """For each term its IDF and its weight in each template's unit vector; and the IDF of a term in none."""
-    words = {name: Counter(w for w in "".join(c if c.isalnum() else " " for c in text.lower()).split())
-             for name, text in templates.items()}
-    spread = Counter(term for found in words.values() for term in found)
+def _template_vectors(templates: Mapping[str, Sequence[str]]) -> tuple[list[str], dict[str, tuple[float, list[float]]], float]:
+    """The licence of each vector; for each term its IDF and its weight in each unit vector; and the IDF of a term in none.
+
+    Each text is a vector as a whole, and another by its lines that speak of a licence.
+    """
+    texts = [(name, part) for name, found in templates.items() for text in found for part in dict.fromkeys(
+        [text, "\n".join(line for line in text.split("\n") if re.search(NOTICE_LINE, line))]) if part]
+    words = [Counter("".join(c if c.isalnum() else " " for c in text.lower()).split()) for _, text in texts]
+    spread = Counter(term for found in words for term in found)
     idf = {term: math.log((1 + len(words)) / (1 + n)) + 1 for term, n in spread.items()}
-    norms = {name: math.sqrt(sum((n * idf[t]) ** 2 for t, n in found.items())) for name, found in words.items()}
-    return {t: (idf[t], [found[t] * idf[t] / norms[name] for name, found in words.items()]) for t in idf}, math.log(1 + len(words)) + 1
+    weights = [{t: (1 + math.log(n)) * idf[t] for t, n in found.items()} for found in words]
+    norms = [math.sqrt(sum(w * w for w in found.values())) for found in weights]
+    return [name for name, _ in texts], {t: (idf[t], [found.get(t, 0.0) / norm for found, norm in zip(weights, norms)]) for t in idf}, \
+        math.log(1 + len(words)) + 1
 
 
-def notices(files: DataFrame, templates: Mapping[str, str] = NOTICES, least: float = 0.5) -> DataFrame:
+def notices(files: DataFrame, templates: Mapping[str, Sequence[str]] | None = None, least: float = 0.5) -> DataFrame:
     """``path``, ``license`` and ``similarity`` of each file with a notice that is like a template.
 
     The lines that speak of a licence are compared, wherever they stand in the
-    text; a licence file is also compared as a whole.
+    text; a licence file is also compared as a whole.  ``templates`` has the texts
+    of each licence, by default those of the common ones.  An SPDX tag names the
+    licence itself, whether it has a template or not.
     """
     text = whole_text()
     lines = F.array_join(F.filter(F.split(text, "\n"), lambda line: line.rlike(NOTICE_LINE)), "\n")
@@ -54,19 +56,22 @@ def notices(files: DataFrame, templates: Mapping[str, str] = NOTICES, least: flo
     terms = files.where(F.col("path").isNotNull() & text.rlike(NOTICE_LINE)).select("path", F.inline(passages)) \
         .select("path", "part", F.explode(F.split(F.lower("passage"), _TERM)).alias("term")).where("term <> ''") \
         .groupBy("path", "part", "term").agg(F.count(F.lit(1)).alias("n"))
-    vectors, unknown = _template_vectors(templates)
+    names, vectors, unknown = _template_vectors(common_licenses() if templates is None else templates)
     table = files.sparkSession.createDataFrame([(t, i, w) for t, (i, w) in vectors.items()], "term string, idf double, weights array<double>")
-    weight = F.col("n") * F.coalesce("idf", F.lit(unknown))
+    weight = (1 + F.log("n")) * F.coalesce("idf", F.lit(unknown))
     scored = terms.join(F.broadcast(table), "term", "left").groupBy("path", "part").agg(
         F.sqrt(F.sum(weight * weight)).alias("norm"),
-        *[F.coalesce(F.sum(weight * F.col("weights")[k]), F.lit(0.0)).alias(f"t{k}") for k in range(len(templates))])
+        *[F.coalesce(F.sum(weight * F.col("weights")[k]), F.lit(0.0)).alias(f"t{k}") for k in range(len(names))])
     best = F.array_max(F.array(*[F.struct((F.col(f"t{k}") / F.col("norm")).alias("similarity"), F.lit(name).alias("license"))
-                                 for k, name in enumerate(templates)]))
-    return scored.groupBy("path").agg(F.max(best).alias("best")).where(F.col("best.similarity") >= least) \
+                                 for k, name in enumerate(names)]))
+    tagged = files.where(F.col("path").isNotNull() & text.contains("SPDX-License-Identifier:")).select("path", F.struct(
+        F.lit(1.0).alias("similarity"), F.regexp_replace(F.regexp_extract(text, SPDX_TAG, 1), SPDX_RANGE, "").alias("license")).alias("best"))
+    found = scored.select("path", best.alias("best")).union(tagged.where("best.license <> ''"))
+    return found.groupBy("path").agg(F.max("best").alias("best")).where(F.col("best.similarity") >= least) \
         .select("path", "best.license", "best.similarity")
 
 
-def scan_licenses(files: DataFrame, templates: Mapping[str, str] = NOTICES, least: float = 0.5) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]] | None = None, least: float = 0.5) -> DataFrame:
     """Per row of ``files`` (path, text): ``path``, ``license``, ``similarity`` and ``inherited_from``.
 
     A file without a notice of its own takes the licence of the licence file in the

@@ -1,11 +1,13 @@
 """Vector search, mixing, licences and the pipeline, on rows made up for the tests."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cartlens.llm import vector_search
+from cartlens.llm import licenses, vector_search
 from cartlens.llm.licenses import scan_licenses
 from cartlens.llm.mixing import mixing_rates, repeat_documents
 
@@ -59,6 +61,48 @@ def test_licences_come_from_the_notice_or_the_nearest_directory(spark):
     assert scan_licenses(files.limit(0)).count() == 0
 
 
+def test_full_licence_texts_and_file_headers_are_found(spark):
+    mit = """The MIT License (MIT)
+
+Copyright (c) 2014 The Example Project Developers
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in
+all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+    apache = """/*
+ * Copyright 2019 The Example Authors. All rights reserved.
+ *
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ */
+int x;"""
+    gpl2 = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version."""
+    texts = {p.stem: p.read_text() for p in (Path(licenses.__file__).parent / "license_texts").iterdir()}
+    rows = [(f"{name}/COPYING", text, name) for name, text in texts.items()] + [
+        ("m/LICENSE", mit, "MIT"), ("m/deep/a.c", "int x;", "MIT"), ("m.c", f"/*\n{mit}\n*/\nint x;", "MIT"), ("a.c", apache, "Apache-2.0"),
+        ("g.py", gpl2, "GPL-2.0"), ("s.c", "// Copyright 2020 Someone\n// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+        ("t.c", "/* SPDX-License-Identifier: GPL-2.0-or-later WITH Linux-syscall-note */", "GPL-2.0 WITH Linux-syscall-note"),
+        ("none/LICENSE", "All rights reserved. Nobody may use this without a license from the company.", None)]
+    files = spark.createDataFrame(rows, "path string, text string, expected string")
+    assert {r.path: r.license for r in scan_licenses(files).collect()} == {path: expected for path, _, expected in rows}
+
+
 def test_pipeline_keeps_the_columns_and_drops_copies(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     columns, kept = docs.columns, docs.count()
