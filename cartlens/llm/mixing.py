@@ -8,75 +8,65 @@ step needs one sum per domain over all documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 from operator import add
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.texts import whole_text
+from cartlens.llm.texts import with_text
 from cartlens.session import ensure_checkpoint_dir
 
+#: A token between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: What stands between the words that tell a domain, and how many words of the usual kind are added to each domain's.
+NO_TERM, PRIOR_TERMS = r"[^\p{L}\p{N}]+", 100
 
 
 def _dot(columns: list[Column], factors) -> Column:
     return reduce(add, [c * float(x) for c, x in zip(columns, factors)], F.lit(0.0))
 
 
-def _markers(sample: DataFrame, per_domain: int) -> list[str]:
-    """The words whose share in a domain stands out most from their share in all."""
-    words = sample.select("domain", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''") \
-        .groupBy("domain", "word").agg(F.count(F.lit(1)).alias("n"))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("domain"))
-    overall = F.sum("share").over(Window.partitionBy("word"))
-    rank = F.row_number().over(Window.partitionBy("domain").orderBy(F.desc(F.col("share") * F.col("share") / F.col("overall")), "word"))
-    best = words.withColumn("share", share).withColumn("overall", overall).withColumn("rank", rank).where(F.col("rank") <= per_domain)
-    return sorted(r["word"] for r in best.select("word").distinct().collect())
+def _terms() -> Column:
+    """The case-folded runs of letters and digits of a text; some may be empty."""
+    return F.explode(F.split(F.lower("text"), NO_TERM)).alias("term")
 
 
-def _word_counts(rows: DataFrame, markers: list[str]) -> DataFrame:
-    """Add ``n_tokens`` (words) and ``w0``, ``w1``, ... (times that a marker stands between spaces)."""
-    size = F.octet_length("text")
-    return rows.withColumns({"n_tokens": F.regexp_count("text", F.lit(WORD)).cast("long")} | {
-        f"w{i}": (size - F.octet_length(F.replace("text", F.lit(f" {word} "), F.lit("")))) / (len(word.encode()) + 2)
-        for i, word in enumerate(markers)})
-
-
-def domain_chances(docs: DataFrame, labelled: DataFrame, sample_rows: int = 4000, per_domain: int = 6, id_col: str = "doc_id",
+def domain_chances(docs: DataFrame, labelled: DataFrame, sample_rows: int = 4000, id_col: str = "doc_id",
                    text_col: str = "text") -> tuple[DataFrame, list[str]]:
     """Per row: its id, ``n_tokens`` and ``p0``, ``p1``, ... (chance of each domain); and the domains' names in that order.
 
     ``labelled`` (id, domain) names the domain of some documents; a naive Bayes
-    classifier over a few telling words is fitted on ``sample_rows`` of them, in
-    order of their hashes.  A text without such words has the domains' shares.
+    classifier over all their words is fitted on ``sample_rows`` of them, in order
+    of their hashes.  Words that none of these has say nothing, and a text without
+    any other has the domains' shares.
     """
-    rows = docs.select(F.col(id_col), whole_text(text_col).alias("text"))
-    chosen = labelled.where(F.col("domain").isNotNull() & F.col(id_col).isNotNull()).select(id_col, "domain") \
-        .orderBy(F.xxhash64(id_col), id_col, "domain").limit(sample_rows)
+    rows = with_text(docs, id_col, text_col=text_col)
+    n_tokens = F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_tokens")
+    chosen = labelled.where(F.col("domain").isNotNull() & F.col(id_col).isNotNull()) \
+        .select(id_col, F.col("domain").cast("string").alias("domain")).orderBy(F.xxhash64(id_col), id_col, "domain").limit(sample_rows)
     sample = rows.join(F.broadcast(chosen), id_col).select("domain", "text").checkpoint()
-    markers = _markers(sample, per_domain)
-    names = [f"w{i}" for i in range(len(markers))]
-    sums = _word_counts(sample, markers).groupBy("domain").agg(
-        F.count(F.lit(1)), *[F.sum(c) for c in names], F.sum("n_tokens")).orderBy("domain").collect()
-    if not sums:
+    sizes = sample.groupBy("domain").count().orderBy("domain").collect()
+    if not sizes:
         raise ValueError("no labelled document has a domain")
-    totals = np.array([r[1:] for r in sums], dtype=float)
-    inside = totals[:, 1:-1] + 0.5
-    rest = np.maximum(totals[:, -1:] - totals[:, 1:-1].sum(1, keepdims=True), 0) + 0.5
-    logs = np.log(np.hstack([inside, rest]) / (inside.sum(1, keepdims=True) + rest))
-    prior = np.log(totals[:, 0] / totals[:, 0].sum())
-
-    counted = _word_counts(rows, markers).select(id_col, "n_tokens", *names)
-    columns = [F.col(c) for c in names]
-    scores = {f"s{d}": F.lit(float(prior[d])) + _dot([*columns, F.col("n_tokens")], [*(logs[d, :-1] - logs[d, -1]), logs[d, -1]])
-              for d in range(len(sums))}
-    counted = counted.withColumns(scores).withColumn("top", F.greatest(*scores, F.lit(float("-inf"))))
-    counted = counted.withColumns({f"e{d}": F.exp(F.col(f"s{d}") - F.col("top")) for d in range(len(sums))})
-    total = reduce(add, [F.col(f"e{d}") for d in range(len(sums))])
-    return counted.select(id_col, "n_tokens", *[(F.col(f"e{d}") / total).alias(f"p{d}") for d in range(len(sums))]), [r["domain"] for r in sums]
+    domains, n = [r["domain"] for r in sizes], sum(r["count"] for r in sizes)
+    columns = [f"c{d}" for d in range(len(domains))]
+    counts = sample.select("domain", _terms()).where("term <> ''").groupBy("term").agg(
+        *[F.count_if(F.col("domain") == name).alias(c) for c, name in zip(columns, domains)]).checkpoint()
+    totals = [x or 0 for x in counts.agg(*[F.sum(c) for c in columns]).first()]
+    # How much likelier a term is in a domain than in all, as if each domain had PRIOR_TERMS more terms of the usual kind.
+    overall = reduce(add, map(F.col, columns)) / float(max(sum(totals), 1))
+    gains = counts.select("term", *[F.log((F.col(c) / overall + PRIOR_TERMS) / float(total + PRIOR_TERMS)).alias(f"g{d}")
+                                    for d, (c, total) in enumerate(zip(columns, totals))])
+    terms = rows.select(F.monotonically_increasing_id().alias("_row"), id_col, n_tokens, "text").select("_row", id_col, "n_tokens", _terms())
+    scored = terms.join(F.broadcast(gains), "term", "left").groupBy("_row", id_col, "n_tokens").agg(
+        *[(F.coalesce(F.sum(f"g{d}"), F.lit(0.0)) + math.log(r["count"] / n)).alias(f"s{d}") for d, r in enumerate(sizes)])
+    scored = scored.withColumn("top", F.greatest(*[f"s{d}" for d in range(len(domains))], F.lit(float("-inf"))))
+    likely = [F.exp(F.col(f"s{d}") - F.col("top")) for d in range(len(domains))]
+    return scored.select(id_col, "n_tokens", *[(x / reduce(add, likely)).alias(f"p{d}") for d, x in enumerate(likely)]), domains
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], least_rate: float = 0.0,

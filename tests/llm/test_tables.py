@@ -49,6 +49,18 @@ def test_mixing_meets_the_target_shares(spark):
     assert mixing_rates(docs.limit(0).union(docs.limit(600)), labels, {"en": 1.0}).count() == 600
 
 
+def test_every_word_tells_the_domain_whatever_its_case_and_surroundings(spark):
+    said = {"en": "the house of the man and the dog | a garden behind trees", "de": "das haus und der hund der frau hinter einem garten"}
+    rows = [(i, said["en" if i % 2 else "de"]) for i in range(40)] + [
+        (100, "THE HOUSE"), (101, "haus\nhund\nfrau"), (102, "(trees), \"behind\"!"), (103, "| hund | haus |\n" * 500), (104, "zzz " * 5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, "en" if i % 2 else "de") for i in range(40)], "doc_id long, domain string")
+    found = {r.doc_id: r for r in mixing_rates(docs, labels, {"en": 0.5, "de": 0.5}).where("doc_id >= 100").collect()}
+    assert [found[i].domain for i in range(100, 104)] == ["en", "de", "en", "de"]
+    assert min(found[i].chance for i in range(100, 104)) > 0.6
+    assert found[104].chance == pytest.approx(0.5) and found[104].n_tokens == 5000
+
+
 def test_licences_come_from_the_notice_or_the_nearest_directory(spark):
     mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0"
     files = spark.createDataFrame([
