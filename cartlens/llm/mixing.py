@@ -42,7 +42,7 @@ def domain_chances(docs: DataFrame, labelled: DataFrame, sample_rows: int = 4000
     ``labelled`` (id, domain) names the domain of some documents; a naive Bayes
     classifier over all their words is fitted on ``sample_rows`` of them, in order
     of their hashes.  Words that none of these has say nothing, and a text without
-    any other has the domains' shares.
+    any other has the domains' shares.  Without labelled texts there is no domain.
     """
     rows = with_text(docs, id_col, text_col=text_col)
     n_tokens = F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_tokens")
@@ -51,7 +51,7 @@ def domain_chances(docs: DataFrame, labelled: DataFrame, sample_rows: int = 4000
     sample = rows.join(F.broadcast(chosen), id_col).select("domain", "text").checkpoint()
     sizes = sample.groupBy("domain").count().orderBy("domain").collect()
     if not sizes:
-        raise ValueError("no labelled document has a domain")
+        return rows.select(id_col, n_tokens), []
     domains, n = [r["domain"] for r in sizes], sum(r["count"] for r in sizes)
     columns = [f"c{d}" for d in range(len(domains))]
     counts = sample.select("domain", _terms()).where("term <> ''").groupBy("term").agg(
@@ -78,10 +78,14 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
     copies average to it).  The total is the least for which no domain shrinks.
     No rate is below ``least_rate``.  Domains without a target aim at nothing;
     targets without any text are left out.  Repeated rows get equal rates, and an
-    empty table gives no rows.
+    empty table gives no rows.  Where no document has a label all rates are 1 and
+    ``domain`` and ``chance`` are null.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows, domains = domain_chances(docs, labelled, id_col=id_col, text_col=text_col)
+    if not domains:
+        return rows.select(id_col, "n_tokens", F.lit(None).cast("string").alias("domain"), F.lit(None).cast("double").alias("chance"),
+                           F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
     rows = rows.checkpoint()
     chances = [F.col(f"p{d}") for d in range(len(domains))]
     sums = lambda table, rate: np.array(table.agg(*[F.coalesce(F.sum(F.col("n_tokens") * rate * p), F.lit(0.0)) for p in chances]).first(), dtype=float)

@@ -61,6 +61,15 @@ def test_every_word_tells_the_domain_whatever_its_case_and_surroundings(spark):
     assert found[104].chance == pytest.approx(0.5) and found[104].n_tokens == 5000
 
 
+def test_without_labelled_documents_all_rates_are_one(spark):
+    docs = spark.createDataFrame([(1, "the house"), (2, None), (None, "a b c")], "doc_id long, text string")
+    labels = spark.createDataFrame([(9, "en"), (1, None)], "doc_id long, domain string")
+    rates = mixing_rates(docs, labels, {"en": 1.0})
+    assert {tuple(r) for r in rates.collect()} == {(1, 2, None, None, 1.0, 1), (2, 0, None, None, 1.0, 1), (None, 3, None, None, 1.0, 1)}
+    assert repeat_documents(docs, rates).count() == 3
+    assert mixing_rates(spark.createDataFrame([], docs.schema), labels, {"en": 1.0}).count() == 0
+
+
 def test_licences_come_from_the_notice_or_the_nearest_directory(spark):
     mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0"
     files = spark.createDataFrame([
