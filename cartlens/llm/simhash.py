@@ -169,10 +169,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, that of the smallest id.
+    """``docs`` with exactly one row of each near-duplicate group, that of the smallest id.
 
-    Rows that share an id are one document, and rows without an id all stay.
+    Ids may be of any type, repeat or be null; a row without one is kept only where
+    no other row of its group has one.
     """
-    found = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-    return docs.join(found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), id_col, "left_anti") \
-        .select(*docs.columns)
+    ensure_checkpoint_dir(docs.sparkSession)
+    # Only stored rows keep their keys from one reading to the next.
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    found = near_duplicates(rows, shingle_words, max_bits, "_row", text_col)
+    kept = found.join(rows.select("_row", F.col(id_col).alias("_id")), "_row").groupBy("component_id") \
+        .agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

@@ -10,6 +10,7 @@ import corpus_pipeline
 from cartlens.llm import licenses, vector_search
 from cartlens.llm.licenses import scan_licenses
 from cartlens.llm.mixing import mixing_rates, repeat_documents
+from cartlens.llm.simhash import drop_near_duplicates
 
 
 @pytest.mark.parametrize("ring", [3, 4096])
@@ -70,6 +71,14 @@ def test_without_labelled_documents_all_rates_are_one(spark):
     assert mixing_rates(spark.createDataFrame([], docs.schema), labels, {"en": 1.0}).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    one, two, three = "a garden behind the old house", "seven ships sail to the north", "nobody reads this long letter"
+    docs = spark.createDataFrame([(1, one), (5, one), (5, two), (7, two), (8, three), (8, three), (None, three), (None, "x y z"), (None, "x y z")],
+                                 "doc_id long, text string")
+    kept = sorted(map(tuple, drop_near_duplicates(docs).collect()), key=str)
+    assert kept == [(1, one), (5, two), (8, three), (None, "x y z")]
+
+
 def test_licences_come_from_the_notice_or_the_nearest_directory(spark):
     mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0"
     files = spark.createDataFrame([
