@@ -15,6 +15,7 @@ from cartlens.llm.quality_rules import POLICIES, passes, rule_ledger
 from cartlens.llm.simhash import near_duplicates
 from cartlens.llm.token_counts import count_tokens
 from cartlens.llm.vector_search import top_k, usable, whole_steps
+from cartlens.llm.word_bpe import decoded_words, encode_words
 from cartlens.sources.tables import read_table
 
 
@@ -37,6 +38,15 @@ def document_tokens_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_tokens(encoded, ranks).withColumn("decoded_sha256", F.sha2("bytes", 256)).drop("bytes")
 
 
+def document_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's ids under the lower-case word vocabulary, and of the text they decode to."""
+    vocabulary = tokenizer_file("word_bpe_49k.json")
+    return encode_words(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decoded_words(F.col("tokens"), vocabulary), 256).alias("decoded_sha256"))
+
+
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measurements, failed rules, and whether the strict policy keeps it."""
     ledger = rule_ledger(read_table(spark, data_dir, "documents").select("doc_id", "text"))
