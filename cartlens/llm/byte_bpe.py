@@ -11,7 +11,7 @@ import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from cartlens.llm.texts import SpacePieces, slices, with_text
 
@@ -71,15 +71,11 @@ def decode_tokens(encoded: DataFrame, ranks_path: str, tokens_col: str = "tokens
     """Replace the tokens column by ``bytes``, the exact bytes that the tokens stand for.
 
     Bytes, not text: a cut inside a character leaves its bytes as they are.  Null
-    tokens give null; all other columns stay.
+    tokens give null, an id that the rank file lacks fails the job; all other columns
+    stay.  Rows are decoded one by one in the JVM, by a look at the table of tokens.
     """
-    file = encoded.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
-    keep = [c for c in encoded.columns if c != tokens_col]
-
-    def decode(batches):
-        encoding = load_encoding(file.value)
-        for batch in batches:
-            tokens = [None if t is None else encoding.decode_bytes(t) for t in batch[tokens_col].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*[batch[c] for c in keep], pa.array(tokens, pa.binary())], names=[*keep, "bytes"])
-
-    return encoded.mapInArrow(decode, T.StructType([*encoded.select(*keep).schema, T.StructField("bytes", T.BinaryType())]))
+    ranks = [line.split() for line in Path(ranks_path).read_bytes().splitlines() if line]
+    known = {int(rank): base64.b64decode(token).hex() for token, rank in ranks}
+    table = F.split(F.lit(" ".join(known.get(i, "?") for i in range(max(known) + 1))), " ")
+    found = F.transform(tokens_col, lambda token: F.element_at(table, token + 1))
+    return encoded.withColumn("bytes", F.to_binary(F.array_join(found, ""), F.lit("hex"))).drop(tokens_col)
