@@ -395,7 +395,7 @@ def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature value against contribution for product_id, hour and num_views_session."""
-    return tr.shap_dependence(shap_values(spark, data_dir), encoded_split_dataset(spark, data_dir))
+    return tr.shap_dependence(tr.contributions(encoded_split_dataset(spark, data_dir), stored_models(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- delivered CSV files
@@ -478,10 +478,8 @@ def holdout_results(spark: SparkSession, data_dir: str) -> dict:
 
 
 def cross_validation_metrics(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
-    """Metric rows of the 12 fold models; computed once per input and stored."""
-    rows = store.materialize(
-        spark, lambda: trn.cross_validate(encoded_split_dataset(spark, data_dir), parallelism=parallelism),
-        "cross_validation", _ml_key(spark, data_dir, trn))
+    """Metric rows of the 12 fold models; each is computed once per input and stored."""
+    rows = trn.cross_validate(encoded_split_dataset(spark, data_dir), _ml_key(spark, data_dir, trn), parallelism=parallelism)
     summary = trn.cv_summary(rows).first()
     log.info("mean train F1 %.4f, mean test F1 %.4f over the folds", summary[0] or 0.0, summary[1] or 0.0)
     return rows
@@ -587,11 +585,35 @@ def tune_and_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_model_report(spark: SparkSession, data_dir: str, model_id: str = "gbt_tuned") -> DataFrame:
-    """Load a stored tree model, score the test split and report calibration, score
-    densities, ROC, precision-recall, AUC and a Shapley summary; the tables are stored."""
-    models = stored_models(spark, data_dir)
-    chosen = {model_id: models[model_id]}
-    encoded = encoded_split_dataset(spark, data_dir)
+    """Load a stored tree model, score the test split and report calibration, score densities,
+    ROC, precision-recall, AUC and Shapley tables; the tables are stored."""
+    chosen = {model_id: stored_models(spark, data_dir)[model_id]}
+    test = encoded_split_dataset(spark, data_dir).where(F.col("split") == "test")
     key = _ml_key(spark, data_dir, val, tr) + f"-{model_id}"
-    stored = store.materialize_set(spark, val.report_builders(encoded, chosen), "validation_report", key)
-    return val.report(stored)
+    builders = val.report_builders(lambda: val.test_scores(test, chosen), lambda: tr.contributions(test, chosen))
+    return val.report(store.materialize_set(spark, builders, "validation_report", key))
+
+
+def trained_model_tables(spark: SparkSession, data_dir: str, model_path: str | None = None) -> dict:
+    """The validation tables of a model trained here: by default the holdout model, else the one saved at ``model_path``
+    (that of :func:`refit_results`, say).  The model is loaded from where it is stored."""
+    path = model_path or holdout_results(spark, data_dir)["model_path"]
+    nodes, table = md.tree_tables(spark, path, "trained", enc.FEATURE_COLUMNS, ln.MISSING)
+    test = encoded_split_dataset(spark, data_dir).where(F.col("split") == "test")
+    scored = ln.positive_probability(md.load_model(path).transform(ln.model_frame(test)))
+    scores = scored.select(F.lit("trained").alias("model_id"), "user_session", "product_id", "split",
+                           F.col("purchased").alias("label"), F.col("probability_1").alias("score"))
+    builders = val.report_builders(lambda: scores, lambda: tr.contributions(
+        scored, tr.load_ensembles(nodes, table), keep=("probability_1",)).join(tr.base_values(nodes, table), "model_id"))
+    return store.materialize_set(spark, builders, "trained_model_report", store.fingerprint(path, _code_version(val, tr, md)))
+
+
+def explain_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test prediction of the trained classifier, explained by the Shapley contribution of each feature."""
+    return trained_model_tables(spark, data_dir)["explanation"].select(
+        "user_session", "product_id", "feature", "value", "phi", "base_value", F.col("probability_1").alias("probability"))
+
+
+def trained_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same report as :func:`validate_model_report`, for the classifier trained here."""
+    return val.report(trained_model_tables(spark, data_dir))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,6 +94,22 @@ def materialize(spark: SparkSession, build, name: str, key: str, refresh: bool =
     return spark.read.parquet(path)
 
 
+def materialize_each(spark: SparkSession, builds: dict, name: str, key: str, parallelism: int = 8) -> DataFrame:
+    """Store the small result of each entry of ``builds`` as soon as it is there; return all of them as one table.
+
+    For long searches of many independent fits: a run that is stopped keeps what it
+    has finished, and the next run builds only what is missing.  ``builds`` maps a
+    name, part of the result's path, to a function that returns a DataFrame.
+    """
+    root = table_root(spark, name, key)
+
+    def stored(entry: str) -> str:
+        return latest_complete(spark, f"{root}/{entry}") or write_new(builds[entry]().coalesce(1), f"{root}/{entry}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return spark.read.parquet(*pool.map(stored, builds))
+
+
 def latest_complete_set(spark: SparkSession, root: str, names: list[str]) -> str | None:
     """Newest run folder in which every named sub-table carries its marker."""
     done = [d for d in list_dirs(spark, root)
