@@ -28,6 +28,7 @@ from cartlens.operators import ordering as od
 from cartlens.operators import sessions as ss
 from cartlens.operators import splitting as sp
 from cartlens.operators import trees as tr
+from cartlens.plans import cart_time as ct
 from cartlens.plans import feature_table as ft
 from cartlens.plans import training as trn
 from cartlens.plans import training_table as tt
@@ -225,6 +226,18 @@ def materialize_or_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_table(spark, data_dir, refresh=False)
 
 
+def cart_time_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows that hold only what was known when the product was carted; built once per input and stored."""
+    events = read_shop_events(spark, data_dir)
+    return store.materialize(spark, lambda: ct.cart_time_dataset(events), "cart_time_dataset",
+                             store.input_fingerprint(events, _code_version(ct, od, evf)))
+
+
+def cart_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each cart's product, brand and categories had been carted and then bought before."""
+    return ct.cart_track_record(read_shop_events(spark, data_dir))
+
+
 # ---------------------------------------------------------------- encoding and splits
 
 def fill_unknown(spark: SparkSession, data_dir: str) -> DataFrame:

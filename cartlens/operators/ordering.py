@@ -69,3 +69,24 @@ def row_number_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
     """1-based row number within each group, in ``order_cols`` order (skew-safe)."""
     out = running_totals(df, group_cols, order_cols, {name: F.lit(1).cast("bigint")}, num_partitions)
     return out
+
+
+def totals_as_of(rows: DataFrame, marks: DataFrame, group_cols: Sequence[str], time_col: str, totals: Sequence[str],
+                 inclusive: bool = False) -> DataFrame:
+    """Add to each row the sums of ``marks`` in its group up to the row's time (skew-safe).
+
+    ``marks`` holds the group columns, the time and one number per name in
+    ``totals``.  Marks at the row's own time count only when ``inclusive``.  A row
+    with a null in a group column gets nulls.
+    """
+    known = F.lit(True)
+    for g in group_cols:
+        known = known & F.col(g).isNotNull()
+    summed = marks.where(known).groupBy(*group_cols, time_col).agg(*[F.sum(t).cast("bigint").alias(t) for t in totals])
+    row = F.struct(*rows.columns)
+    events = summed.select(*group_cols, time_col, *totals, F.lit(not inclusive).alias("_late"), F.lit(None).cast(rows.select(row).schema[0].dataType).alias("_row"))
+    asked = rows.select(*group_cols, time_col, *[F.lit(0).cast("bigint").alias(t) for t in totals], F.lit(inclusive).alias("_late"), row.alias("_row"))
+    run = running_totals(events.union(asked.where(known)).withColumnsRenamed({t: f"_n_{t}" for t in totals}), group_cols, [time_col, "_late"],
+                         {t: F.col(f"_n_{t}") for t in totals})
+    found = run.where(F.col("_row").isNotNull()).select("_row.*", *totals)
+    return found.unionByName(rows.where(~known).select("*", *[F.lit(None).cast("bigint").alias(t) for t in totals]))

@@ -1,18 +1,15 @@
 """The purchase training table: one row per session and carted or bought product.
 
-Plan shape (the event table is shuffled once, after map-side aggregation; the
-cart rows once more):
-
-1. Events with a session are grouped by (session, product, user) into ``G``,
-   keeping view counts, time bounds and the first cart time (hash aggregation
-   with map-side partial aggregation, which absorbs crawler sessions and hot
-   products).  Cart and purchase rows alone are grouped by (session, product)
-   for the source row, the only aggregate that carries text.
-2. ``G`` is rolled up to (session, product) for the label and the product's
-   view count, and to session for view count and duration.
-3. First cart times per (user, session) and (user, session, product) come from
+Plan shape:
+
+1. Session totals (views, first and last time) and product totals within each
+   session (views, label) are two aggregations of the events, collapsed map-side
+   before they are shuffled; this absorbs crawler sessions and hot products.  Cart
+   and purchase rows alone are grouped by (session, product) for the source row,
+   the only aggregate that carries text.
+2. First cart times per (user, session) and (user, session, product) come from
    the cart rows and are ranked with a skew-safe running count.
-4. The pieces are joined on their keys; every right side is unique on its key,
+3. The pieces are joined on their keys; every right side is unique on its key,
    so no join fans out.
 
 Features are retrospective: view counts and duration include events after the
@@ -47,18 +44,24 @@ def _is_cart(cart_types=CART_TYPES):
     return F.col("event_type").isin(*cart_types) & F.col("product_id").isNotNull()
 
 
-def session_product_user_groups(events: DataFrame, cart_types=CART_TYPES) -> DataFrame:
-    """Events with a session aggregated to (session, product, user).
+def session_totals(events: DataFrame, wrap_days: bool = True) -> DataFrame:
+    """Views and duration of every session, over rows of every type."""
+    view = ev.type_flag("event_type", "view")
+    span = ev.span_seconds("first_time", "last_time")
+    return (_events(events).groupBy("user_session")
+            .agg(F.sum(view).cast("bigint").alias("num_views_session"), F.min("ts").alias("first_time"), F.max("ts").alias("last_time"))
+            .select("user_session", "num_views_session",
+                    (F.pmod(span, F.lit(86400)) if wrap_days else span).cast("bigint").alias("duration")))
 
-    Only fixed-width values are aggregated, so Spark uses hash aggregation with
-    map-side partial aggregation over the whole event table.
-    """
-    is_cart = _is_cart(cart_types)
-    return _events(events).groupBy("user_session", "product_id", "user_id").agg(
-        F.sum(ev.type_flag("event_type", "view")).cast("bigint").alias("n_views"),
-        F.min("ts").alias("t_min"), F.max("ts").alias("t_max"),
-        F.min(F.when(is_cart, F.col("ts"))).alias("cart_time"),
-        F.max(F.when(is_cart, ev.type_flag("event_type", "purchase"))).alias("bought"))
+
+def carted_products(events: DataFrame, cart_types=CART_TYPES) -> DataFrame:
+    """Views and purchase label of every product that was carted or bought in a session."""
+    is_cart = F.col("event_type").isin(*cart_types)
+    return (_events(events).where(F.col("product_id").isNotNull()).groupBy("user_session", "product_id")
+            .agg(F.max(is_cart).alias("_carted"),
+                 F.max(F.when(is_cart, ev.type_flag("event_type", "purchase")).otherwise(0)).cast("int").alias("purchased"),
+                 F.sum(ev.type_flag("event_type", "view")).cast("bigint").alias("num_views_product"))
+            .where("_carted").drop("_carted"))
 
 
 def first_carts(events: DataFrame, cart_types=CART_TYPES) -> DataFrame:
@@ -83,29 +86,22 @@ def first_cart_days(events: DataFrame, cart_types=CART_TYPES) -> DataFrame:
             .select("user_session", "product_id", ev.utc_date("_first").alias("day")))
 
 
-def purchase_dataset(events: DataFrame, wrap_days: bool = True, cart_types=CART_TYPES) -> DataFrame:
-    """Build the training table from raw events (see the module docstring)."""
-    g = session_product_user_groups(events, cart_types)
+def purchase_dataset(events: DataFrame, wrap_days: bool = True, cart_types=CART_TYPES,
+                     sessions: DataFrame | None = None) -> DataFrame:
+    """Build the training table from raw events (see the module docstring).
 
-    sessions = g.groupBy("user_session").agg(
-        F.sum("n_views").cast("bigint").alias("num_views_session"),
-        F.min("t_min").alias("first_time"), F.max("t_max").alias("last_time"))
-    span = ev.span_seconds("first_time", "last_time")
-    sessions = sessions.select("user_session", "num_views_session",
-                               (F.pmod(span, F.lit(86400)) if wrap_days else span).cast("bigint").alias("duration"))
-
-    pairs = (g.where(F.col("product_id").isNotNull())
-             .groupBy("user_session", "product_id")
-             .agg(F.min("cart_time").alias("_any_cart"),
-                  F.coalesce(F.max("bought"), F.lit(0)).cast("int").alias("purchased"),
-                  F.sum("n_views").cast("bigint").alias("num_views_product"))
-             .where(F.col("_any_cart").isNotNull())
-             .join(first_carts(events, cart_types), ["user_session", "product_id"]))
-
-    # First cart times come from the (filtered) cart rows alone, so the rankings
-    # never recompute the aggregation of the whole event table.
-    carts = (_events(events).where(_is_cart(cart_types) & F.col("user_id").isNotNull())
-             .groupBy("user_id", "user_session", "product_id").agg(F.min("ts").alias("first_time")))
+    With ``sessions`` (distinct values of ``user_session``) only the rows of those
+    sessions are built; the history of their shoppers still comes from all events.
+    """
+    built = events if sessions is None else events.join(sessions, "user_session", "left_semi")
+    pairs = carted_products(built, cart_types).join(first_carts(built, cart_types), ["user_session", "product_id"])
+
+    # First cart times come from the (filtered) cart rows alone.
+    carts = _events(events).where(_is_cart(cart_types) & F.col("user_id").isNotNull())
+    if sessions is not None:
+        shoppers = _events(built).where(_is_cart(cart_types)).select("user_id").distinct()
+        carts = carts.join(shoppers, "user_id", "left_semi")
+    carts = carts.groupBy("user_id", "user_session", "product_id").agg(F.min("ts").alias("first_time"))
     prev_sessions = prev_session_count(
         carts.groupBy("user_id", "user_session").agg(F.min("first_time").alias("first_time"))
     ).select("user_id", "user_session", "num_prev_sessions")
@@ -116,7 +112,7 @@ def purchase_dataset(events: DataFrame, wrap_days: bool = True, cart_types=CART_
                         F.col("src.user_id").alias("user_id"), F.col("src.price").alias("price"),
                         F.col("src.brand").alias("brand"), F.col("src.category_code").alias("category_code"),
                         F.col("src.ts").alias("ts"))
-    joined = (rows.join(sessions, "user_session", "left")
+    joined = (rows.join(session_totals(built, wrap_days), "user_session", "left")
               .join(prev_sessions, ["user_id", "user_session"], "left")
               .join(prev_products, ["user_id", "user_session", "product_id"], "left"))
     return joined.select(

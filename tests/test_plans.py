@@ -5,7 +5,7 @@ import pytest
 
 from cartlens import jobs
 from cartlens.operators import trees as tr
-from cartlens.plans.training_table import purchase_dataset, session_product_user_groups
+from cartlens.plans.training_table import carted_products, purchase_dataset, session_totals
 from cartlens.sources.tables import read_shop_events
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -34,8 +34,9 @@ def test_training_table_scans_only_needed_columns(spark, sf0001):
 
 
 def test_event_table_is_hash_aggregated(spark, sf0001):
-    text = plan_text(session_product_user_groups(read_shop_events(spark, sf0001)))
-    assert "HashAggregate" in text and "SortAggregate" not in text
+    for totals in (session_totals, carted_products):
+        text = plan_text(totals(read_shop_events(spark, sf0001)))
+        assert "HashAggregate" in text and "SortAggregate" not in text and text.count("Exchange") == 1
 
 
 def test_tree_scoring_is_a_jvm_projection(spark, sf0001):
