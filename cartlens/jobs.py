@@ -29,6 +29,7 @@ from cartlens.operators import sessions as ss
 from cartlens.operators import splitting as sp
 from cartlens.operators import trees as tr
 from cartlens.plans import cart_time as ct
+from cartlens.plans import deliveries as dl
 from cartlens.plans import feature_table as ft
 from cartlens.plans import training as trn
 from cartlens.plans import training_table as tt
@@ -436,6 +437,54 @@ def csv_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested_csv(spark, data_dir)["quarantine"].select("file_name", "line_no", "line")
 
 
+def refresh_training_table(spark: SparkSession, data_dir: str, files: list[str] | None = None) -> DataFrame:
+    """Bring the stored training table up to date with delivered CSV files; return it.
+
+    ``files`` names those to take in (all by default).  Each version is stored with
+    the lines that it took in, and counts only when both are complete: lines of any
+    earlier version are never taken twice, and after a stop the old version stands.
+    """
+    events = read_shop_events(spark, data_dir)
+    key = store.fingerprint(_training_key(spark, events), _code_version(dl, cl))
+    root = store.table_root(spark, "refreshed_training_table", key)
+    versions = store.complete_sets(spark, root, ["lines", "table"])
+    current = spark.read.parquet(f"{versions[-1]}/table") if versions else training_table(spark, data_dir)
+    lines = csv_event_ingest(spark, data_dir)
+    if files is not None:
+        lines = lines.where(F.col("file_name").isin(files))
+    known = events
+    if versions:
+        taken = spark.read.parquet(*[f"{v}/lines" for v in versions])
+        lines = lines.join(taken, ["file_name", "line_no"], "left_anti")
+        known = events.unionByName(dl.clickstream_rows(taken))
+    if lines.isEmpty():
+        return current
+    return store.materialize_set(spark, {
+        "lines": lambda _w: lines,
+        "table": lambda w: dl.refreshed_training_table(current, known, dl.clickstream_rows(w["lines"])),
+    }, "refreshed_training_table", key, refresh=True)["table"]
+
+
+def score_deliveries(spark: SparkSession, data_dir: str, model_id: str = "gbt_tuned") -> DataFrame:
+    """Score every cart of the delivered sessions with a stored model and the stored encoding; the rows are stored."""
+    events, delivered = read_shop_events(spark, data_dir), dl.clickstream_rows(csv_event_ingest(spark, data_dir))
+    model = {model_id: stored_models(spark, data_dir)[model_id]}
+    vocabulary = encoded_tables(spark, data_dir)["vocabulary"]
+    key = store.fingerprint(_training_key(spark, events), store.input_fingerprint(read_event_csv_lines(spark, data_dir)),
+                            store.input_fingerprint(read_table(spark, data_dir, "tree_nodes"), model_id, _code_version(dl, cl, tr, enc)))
+    return store.materialize(spark, lambda: dl.score_training_rows(dl.delivered_training_rows(events, delivered), vocabulary, model),
+                             "scored_deliveries", key)
+
+
+def open_carts(spark: SparkSession, data_dir: str, model_id: str = "gbt_tuned") -> DataFrame:
+    """Products still in each shopper's cart at the end of the log, with their purchase score, to pick whom to remind."""
+    carts = dl.open_carts(read_shop_events(spark, data_dir))
+    rows = encoded_split_dataset(spark, data_dir).join(carts, ["user_session", "product_id"], "left_semi")
+    scores = tr.score_rows(rows, {model_id: stored_models(spark, data_dir)[model_id]})
+    return carts.join(scores.select("user_session", "product_id", "score"), ["user_session", "product_id"], "left") \
+        .select("user_id", "product_id", "user_session", "cart_time", "price", "score")
+
+
 # ---------------------------------------------------------------- streaming
 
 def stream_work_dir(spark: SparkSession, data_dir: str, name: str, table: str, *modules) -> str:

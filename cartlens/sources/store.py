@@ -110,11 +110,9 @@ def materialize_each(spark: SparkSession, builds: dict, name: str, key: str, par
         return spark.read.parquet(*pool.map(stored, builds))
 
 
-def latest_complete_set(spark: SparkSession, root: str, names: list[str]) -> str | None:
-    """Newest run folder in which every named sub-table carries its marker."""
-    done = [d for d in list_dirs(spark, root)
-            if all(path_exists(spark, f"{d}/{n}/{MARKER}") for n in names)]
-    return done[-1] if done else None
+def complete_sets(spark: SparkSession, root: str, names: list[str]) -> list[str]:
+    """Run folders in which every named sub-table carries its marker, oldest first."""
+    return [d for d in list_dirs(spark, root) if all(path_exists(spark, f"{d}/{n}/{MARKER}") for n in names)]
 
 
 def materialize_set(spark: SparkSession, builds: dict, name: str, key: str, refresh: bool = False,
@@ -128,7 +126,7 @@ def materialize_set(spark: SparkSession, builds: dict, name: str, key: str, refr
     """
     root = table_root(spark, name, key)
     names = list(builds)
-    run = None if refresh else latest_complete_set(spark, root, names)
+    run = None if refresh else next(iter(complete_sets(spark, root, names)[-1:]), None)
     if run is None:
         run = new_run_dir(root)
         written: dict = {}
