@@ -28,7 +28,9 @@ from cartlens.operators import ordering as od
 from cartlens.operators import sessions as ss
 from cartlens.operators import splitting as sp
 from cartlens.operators import trees as tr
+from cartlens.plans import backtest as bt
 from cartlens.plans import cart_time as ct
+from cartlens.plans import comparison as cp
 from cartlens.plans import deliveries as dl
 from cartlens.plans import feature_table as ft
 from cartlens.plans import training as trn
@@ -589,7 +591,7 @@ def search_results(spark: SparkSession, data_dir: str, n_trials: int = 20, paral
     encoded = encoded_split_dataset(spark, data_dir)
     key = _ml_key(spark, data_dir, tun) + f"-{n_trials}"
     builders = {"trials": lambda _w: tun.search_trials(spark, n_trials),
-                "scores": lambda w: tun.hyperparameter_search(encoded, w["trials"], parallelism=parallelism)}
+                "scores": lambda w: tun.hyperparameter_search(encoded, w["trials"], key, parallelism=parallelism)}
     return store.materialize_set(spark, builders, "search", key)
 
 
@@ -601,6 +603,18 @@ def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return res["scores"].select("trial", "fold", "f1")
 
 
+def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten settings each of a logistic regression and a random forest by mean fold F1, to see which suits the purchase data."""
+    compared = cp.compare_classifiers(encoded_split_dataset(spark, data_dir), _ml_key(spark, data_dir, cp))
+    log.info("best classifier: %s %s", *cp.best_settings(compared))
+    return compared
+
+
+def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase classifier trained on all weeks before each week, and how well it predicts that week's carts."""
+    return bt.weekly_backtest(cart_time_dataset(spark, data_dir), _ml_key(spark, data_dir, ct, bt))
+
+
 def refit_results(spark: SparkSession, data_dir: str) -> dict:
     """The best trial refitted on all train rows, its test predictions and stored model."""
     res = search_results(spark, data_dir)

@@ -4,20 +4,19 @@ Trials are seeded random draws from the search space, computed as a small
 Spark table (one row per trial) from hashes of (seed, trial, dimension), so
 they are identical on every run.  The train rows are cut once into 4 folds
 shared by all trials; every (trial, fold) model is fitted concurrently and
-scored on its fold.  The best trial has the highest mean F1 (ties to the
+scored on its fold, and stored at once.  The best trial has the highest mean F1 (ties to the
 smaller trial) and is refitted on all train rows.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.hashing import uniform
 from cartlens.operators import learning as ln
-from cartlens.operators.splitting import fold_columns
+from cartlens.operators.metrics import precision_recall_f1_from_counts
+from cartlens.plans.comparison import fold_counts
 
 SEARCH_SEED = 40
 # Allowed values of the leaf-weight penalties.
@@ -64,35 +63,13 @@ def trial_params(row) -> ln.BoostParams:
                           reg_alpha=float(row["reg_alpha"]), reg_lambda=float(row["reg_lambda"]))
 
 
-def search_frame(encoded: DataFrame, n_folds: int = 4, seed: int = SEARCH_SEED) -> DataFrame:
-    """Train rows with one shared fold column, cached for the many fits."""
-    train = encoded.where(F.col("split") == "train")
-    return ln.sized_for_training(ln.model_frame(fold_columns(train, n_folds=n_folds, n_repeats=1, seed=seed + 1)))
-
-
-def hyperparameter_search(encoded: DataFrame, trials: DataFrame, n_folds: int = 4,
+def hyperparameter_search(encoded: DataFrame, trials: DataFrame, key: str, n_folds: int = 4,
                           parallelism: int = 8) -> DataFrame:
-    """F1 of every (trial, fold) model on its fold.
-
-    Each worker thread fits one model and scores its fold at once, keeping only
-    the F1; the result is one small row per (trial, fold).
-    """
-    spark = encoded.sparkSession
-    frame = search_frame(encoded, n_folds)
-    settings = {r["trial"]: trial_params(r) for r in trials.collect()}
-    fold = F.col("fold_0")
-
-    def fit_and_score(task):
-        trial, f = task
-        model = settings[trial].estimator().fit(frame.where(fold != f))
-        row = ln.side_metrics(model, frame.where(fold == f), F.lit("fold"), {}).first()
-        return trial, f, float(row["f1"]) if row is not None else 0.0
-
-    tasks = [(t, f) for t in sorted(settings) for f in range(n_folds)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(fit_and_score, tasks))
-    frame.unpersist()
-    return spark.createDataFrame(results, "trial int, fold int, f1 double")
+    """F1 of every (trial, fold) model on its fold; each is stored under ``key`` when it is done."""
+    candidates = {f"trial-{r['trial']}": trial_params(r) for r in trials.collect()}
+    counts = fold_counts(encoded, candidates, key, n_folds, parallelism)
+    return precision_recall_f1_from_counts(counts, ["candidate", "fold"]).select(
+        F.substring_index("candidate", "-", -1).cast("int").alias("trial"), "fold", "f1")
 
 
 def rank_trials(trials: DataFrame, results: DataFrame) -> DataFrame:

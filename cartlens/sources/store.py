@@ -47,14 +47,17 @@ def fingerprint(*parts: str) -> str:
 
 def input_fingerprint(df: DataFrame, *extra: str) -> str:
     """Fingerprint of the files a DataFrame reads (path, size and modification
-    time, so a table rewritten in place gets a new one), plus any extra text."""
-    spark = df.sparkSession
-    parts = []
-    for f in sorted(df.inputFiles()):
-        fs, p = _fs(spark, f)
-        status = fs.getFileStatus(p)
-        parts.append(f"{f}|{status.getLen()}|{status.getModificationTime()}")
-    return fingerprint(*parts, *extra)
+    time, so a table rewritten in place gets a new one), plus any extra text.
+
+    Each folder is listed once, however many files it holds.
+    """
+    files, parts = set(df.inputFiles()), []
+    for folder in sorted({f.rsplit("/", 1)[0] for f in files}):
+        fs, p = _fs(df.sparkSession, folder)
+        for status in fs.listStatus(p):
+            path = status.getPath().toUri().toString()
+            parts.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
+    return fingerprint(*sorted(parts), *extra)
 
 
 def table_root(spark: SparkSession, name: str, key: str) -> str:

@@ -1,5 +1,7 @@
 """Cases that once went wrong: long and odd CSV fields, empty histograms, rates above one, skewed scores."""
 
+import uuid
+
 import pytest
 
 from cartlens import jobs
@@ -60,7 +62,7 @@ def test_holdout_and_folds_learn_a_planted_rule(spark):
     small = ln.BoostParams(num_iterations=2, max_depth=2, min_child_samples=1)
     metrics, model = trn.fit_holdout(encoded, small)
     assert {(r.side, r.f1) for r in metrics.collect()} == {("train", 1.0), ("test", 1.0)} and len(model.trees) == 2
-    folds = trn.cross_validate(encoded, small, n_folds=2, n_repeats=1).collect()
+    folds = trn.cross_validate(encoded, uuid.uuid4().hex, small, n_folds=2, n_repeats=1).collect()
     assert len(folds) == 4 and all(r.f1 == 1.0 for r in folds)
 
 
