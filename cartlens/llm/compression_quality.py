@@ -20,8 +20,6 @@ from cartlens.llm.texts import slices, whole_text, with_text
 
 #: Texts are compressed in blocks of so many bytes, so that the dictionary matters all along a long one.
 BLOCK = 1 << 12
-#: Characters of one labelled text that may enter a dictionary.
-WINDOW = 4096
 
 
 @dataclass(frozen=True)
@@ -84,7 +82,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 4000, dicti
 
     A sample of ``per_class`` labels a class, in order of the ids' hashes, is used:
     half of their texts for the dictionaries, half for the curve, copies always on
-    the same side.  Other labels and null ids are left out.  Without labels every
+    the same side.  The texts are taken whole; those for the dictionaries come to the driver.  Other labels and null ids are left out.  Without labels every
     score is 0.5.
     """
     label = F.col(label_col).cast("int")
@@ -93,10 +91,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 4000, dicti
     texts = with_text(docs, id_col, text_col=text_col).join(F.broadcast(sample[0].union(sample[1])), id_col) \
         .select("_label", "text", F.xxhash64("text").alias("_hash"))
     for_dictionary = F.col("_hash") % 2 == 0
-    start = F.lit(1) + F.pmod(F.shiftright("_hash", 8), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1).cast("int")
-    windows = texts.where(for_dictionary).select("_label", F.substring(F.col("text"), start, F.lit(WINDOW)).alias("text")).collect()
-    dictionaries = tuple(_dictionary(sorted(w.text.encode() for w in windows if w._label == c), dictionary_bytes) for c in (0, 1))
-
+    samples = texts.where(for_dictionary).select("_label", F.encode("text", "utf-8").alias("data")).collect()
+    dictionaries = tuple(_dictionary(sorted(bytes(s.data[i:i + BLOCK]) for s in samples if s._label == c for i in range(0, len(s.data), BLOCK)),
+                                     dictionary_bytes) for c in (0, 1))
 
     def measure(batches):
         differ = Differ(dictionaries)
