@@ -165,12 +165,14 @@ def roc_auc(scores: DataFrame, groups: Sequence[str] = GROUPS, label: str = "lab
     return _auc_from_totals(_descending_totals(s, list(groups), label), list(groups))
 
 
-def roc_auc_binned(scores: DataFrame, groups: Sequence[str] = GROUPS, label: str = "label") -> DataFrame:
-    """Approximate AUC from scores cut at 255 quantiles of each group's negative rows.
+def roc_auc_binned(scores: DataFrame, groups: Sequence[str] = GROUPS, label: str = "label", tolerance: float = 0.01) -> DataFrame:
+    """Approximate AUC, at most ``tolerance`` off relative to the area, from scores cut at 255 quantiles of each group's negatives.
 
     A bin between two cuts holds about 1/256 of the negatives, however the scores
     are spread, and a score equal to a cut has a bin of its own, so frequent scores
-    stay exact.  The running totals run over at most 511 rows per group.
+    stay exact.  Within a bin half of the pairs count as won, which is at most half
+    of them off.  Where that could matter, because the area is small, the few bins
+    concerned are counted score by score.
     """
     groups, n = list(groups), 256
     s = clean_scores(scores)
@@ -183,12 +185,19 @@ def roc_auc_binned(scores: DataFrame, groups: Sequence[str] = GROUPS, label: str
             F.get("_cuts", F.col("_below") + (step - 1)) < F.col("score"), step).otherwise(0))
         step //= 2
     on_cut = F.coalesce(F.get("_cuts", F.col("_below")) == F.col("score"), F.lit(False)).cast("int")
-    binned = placed.groupBy(*groups, (F.col("_below") * 2 + on_cut).alias("bin")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
-    w = Window.partitionBy(*groups).orderBy(F.col("bin").desc()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    run = binned.withColumn("tp", F.sum("pos").over(w)).join(_class_totals(s, groups, label), groups)
-    return _auc_from_totals(run, groups)
+    placed = placed.withColumn("bin", F.col("_below") * 2 + on_cut)
+    group, pairs = Window.partitionBy(*groups), F.col("pos").cast("double") * F.col("neg") / 2
+    above = group.orderBy(F.col("bin").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    binned = placed.groupBy(*groups, "bin").agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")) \
+        .withColumn("_sure", F.coalesce(F.sum("pos").over(above), F.lit(0)).cast("double") * F.col("neg")) \
+        .withColumn("_open", (F.col("bin") % 2 == 0) & (pairs > F.sum("_sure").over(group) * (tolerance / (2 * n))))
+    rows = placed.join(binned.where("_open").select(*groups, "bin"), [*groups, "bin"], "left_semi")
+    within = running_totals(_per_score(rows, [*groups, "bin"], label), [*groups, "bin"], [F.col("score").desc()], {"tp": F.col("pos")}) \
+        .groupBy(*groups, "bin").agg(F.sum(F.col("neg").cast("double") * (F.col("tp") - F.col("pos") / 2)).alias("_counted"))
+    P, N = F.sum("pos"), F.sum("neg")
+    return binned.join(within, [*groups, "bin"], "left").groupBy(*groups).agg(
+        P.cast("bigint").alias("n_pos"), N.cast("bigint").alias("n_neg"),
+        F.when((P > 0) & (N > 0), F.sum(F.col("_sure") + F.coalesce("_counted", pairs)) / (P.cast("double") * N)).alias("auc"))
 
 
 def calibration_bin(score, bins: int = 20):

@@ -53,6 +53,16 @@ def test_binned_auc_holds_for_scores_in_one_corner(spark):
     assert mt.roc_auc_binned(scores).first().auc == pytest.approx(mt.roc_auc(scores).first().auc, rel=0.01)
 
 
+@pytest.mark.parametrize("shift", [-0.6, -0.4, -0.2, 0.3, 1.2])
+def test_binned_auc_holds_for_areas_near_zero_and_one(spark, shift):
+    # Positives lie lower or higher than the negatives by a shift, and overlap less and less.
+    rows = [("m", i, "test", int(i % 3 == 0), round((i * 7919 % 6007) / 6007 + (shift if i % 3 == 0 else 0) + (0.7 if i == 3 else 0), 5)) for i in range(6000)]
+    scores = spark.createDataFrame(rows, "model_id string, row_id long, split string, label int, score double")
+    exact = mt.roc_auc(scores).first()
+    got = mt.roc_auc_binned(scores).first()
+    assert (got.n_pos, got.n_neg) == (exact.n_pos, exact.n_neg) and got.auc == pytest.approx(exact.auc, rel=0.01, abs=0)
+
+
 def test_holdout_and_folds_learn_a_planted_rule(spark):
     rows = [(f"s{i}", i, "test" if i % 4 == 0 else "train", int(i % 10 > 5)) for i in range(200)]
     encoded = spark.createDataFrame(rows, "user_session string, product_id long, split string, purchased int")
