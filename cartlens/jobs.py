@@ -478,6 +478,12 @@ def score_deliveries(spark: SparkSession, data_dir: str, model_id: str = "gbt_tu
                              "scored_deliveries", key)
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature and the label have moved between the training table and the delivered sessions."""
+    events, delivered = read_shop_events(spark, data_dir), dl.clickstream_rows(csv_event_ingest(spark, data_dir))
+    return dl.delivery_drift(training_table(spark, data_dir), dl.delivered_training_rows(events, delivered))
+
+
 def open_carts(spark: SparkSession, data_dir: str, model_id: str = "gbt_tuned") -> DataFrame:
     """Products still in each shopper's cart at the end of the log, with their purchase score, to pick whom to remind."""
     carts = dl.open_carts(read_shop_events(spark, data_dir))

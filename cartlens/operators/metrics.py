@@ -70,12 +70,15 @@ def _per_score(s: DataFrame, groups: Sequence[str], label: str = "label") -> Dat
                                            F.count_if(F.col(label) != 1).alias("neg"))
 
 
-def _descending_totals(s: DataFrame, groups: Sequence[str], label: str = "label") -> DataFrame:
-    """One row per group and distinct score with pos, neg and the running tp, fp
-    of all rows scoring at least that much, plus the group's n_pos and n_neg."""
+def _descending_totals(s: DataFrame, groups: Sequence[str], label: str = "label") -> tuple[DataFrame, DataFrame]:
+    """(per score, per group): one row per group and distinct score with pos, neg and the
+    running tp, fp of all rows scoring at least that much, plus the group's n_pos and
+    n_neg; and these two alone.  The class totals come from the running counts, so the
+    score table is read and deduplicated once."""
     per = _per_score(s, groups, label)
-    run = running_totals(per, list(groups), [F.col("score").desc()], {"tp": F.col("pos"), "fp": F.col("neg")})
-    return run.join(_class_totals(s, groups, label), list(groups), "inner")
+    run = running_totals(per, list(groups), [F.col("score").desc()], {"tp": F.col("pos"), "fp": F.col("neg")}).checkpoint()
+    totals = run.groupBy(*groups).agg(F.max("tp").alias("n_pos"), F.max("fp").alias("n_neg"))
+    return run.join(totals, list(groups), "inner"), totals
 
 
 def sweep_grid(n: int = 500):
@@ -124,12 +127,12 @@ def pr_curve(scores: DataFrame, groups: Sequence[str] = GROUPS, label: str = "la
     """Precision and recall at every distinct score, plus the end point (recall 0, precision 1)."""
     groups = list(groups)
     s = clean_scores(scores)
-    d = _descending_totals(s, groups, label)
+    d, totals = _descending_totals(s, groups, label)
     tp, fp, P = F.col("tp"), F.col("fp"), F.col("n_pos")
     points = d.select(*groups, F.col("score").alias("threshold"), tp.cast("bigint").alias("tp"),
                       fp.cast("bigint").alias("fp"), (tp / (tp + fp).cast("double")).alias("precision"),
                       F.when(P > 0, tp / P.cast("double")).otherwise(F.lit(1.0)).alias("recall"))
-    ends = _class_totals(s, groups, label).select(
+    ends = totals.select(
         *groups, F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("bigint").alias("tp"),
         F.lit(0).cast("bigint").alias("fp"), F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
     return points.unionByName(ends)
@@ -139,11 +142,11 @@ def roc_curve(scores: DataFrame, groups: Sequence[str] = GROUPS, label: str = "l
     """False and true positive rates at every distinct score, plus the start point (0, 0)."""
     groups = list(groups)
     s = clean_scores(scores)
-    d = _descending_totals(s, groups, label)
+    d, totals = _descending_totals(s, groups, label)
     points = d.select(*groups, F.col("score").alias("threshold"),
                       F.when(F.col("n_neg") > 0, F.col("fp") / F.col("n_neg").cast("double")).alias("fpr"),
                       F.when(F.col("n_pos") > 0, F.col("tp") / F.col("n_pos").cast("double")).alias("tpr"))
-    starts = _class_totals(s, groups, label).select(
+    starts = totals.select(
         *groups, F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return points.unionByName(starts)
 
@@ -162,7 +165,7 @@ def _auc_from_totals(d: DataFrame, groups: Sequence[str]) -> DataFrame:
 def roc_auc(scores: DataFrame, groups: Sequence[str] = GROUPS, label: str = "label") -> DataFrame:
     """Exact area under the ROC curve per group (ties count one half)."""
     s = clean_scores(scores)
-    return _auc_from_totals(_descending_totals(s, list(groups), label), list(groups))
+    return _auc_from_totals(_descending_totals(s, list(groups), label)[0], list(groups))
 
 
 def roc_auc_binned(scores: DataFrame, groups: Sequence[str] = GROUPS, label: str = "label", tolerance: float = 0.01) -> DataFrame:

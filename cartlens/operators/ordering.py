@@ -64,11 +64,31 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
                          *[(F.col("_rt_l_" + k) + F.col("_rt_o_" + k)).alias(k) for k in names])
 
 
+def row_number(df: DataFrame, order_cols: Sequence[Column | str], name: str, num_partitions: int | None = None) -> DataFrame:
+    """1-based position of every row of a table in ``order_cols`` order, with one shuffle.
+
+    Range partitions are sorted where they are; a row's place in its partition is the
+    low part of its monotonically increasing id.  The counts of earlier partitions,
+    one row per partition and so small enough to broadcast, are added.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *orders).sortWithinPartitions(*orders) \
+        .withColumn("_rt_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part, place = F.shiftright("_rt_id", 33), F.col("_rt_id").bitwiseAND(F.lit((1 << 33) - 1))
+    before = Window.partitionBy(F.lit(0)).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_rt_n")) \
+        .select(_PART, F.coalesce(F.sum("_rt_n").over(before), F.lit(0)).alias("_rt_before"))
+    return ranged.join(F.broadcast(offsets), part == F.col(_PART)).select(*df.columns, (place + F.col("_rt_before") + 1).alias(name))
+
+
 def row_number_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
                       name: str = "row_number", num_partitions: int | None = None) -> DataFrame:
     """1-based row number within each group, in ``order_cols`` order (skew-safe)."""
-    out = running_totals(df, group_cols, order_cols, {name: F.lit(1).cast("bigint")}, num_partitions)
-    return out
+    if not group_cols:
+        return row_number(df, order_cols, name, num_partitions)
+    return running_totals(df, group_cols, order_cols, {name: F.lit(1).cast("bigint")}, num_partitions)
 
 
 def totals_as_of(rows: DataFrame, marks: DataFrame, group_cols: Sequence[str], time_col: str, totals: Sequence[str],

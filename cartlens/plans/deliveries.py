@@ -16,6 +16,7 @@ from cartlens.functions.scores import exceeds
 from cartlens.operators import encoding as enc
 from cartlens.operators import trees as tr
 from cartlens.operators.clickstream import cart_purchase_events
+from cartlens.operators.ordering import running_totals
 from cartlens.plans.training_table import TRAINING_COLUMNS, purchase_dataset
 from cartlens.sources.tables import EVENT_COLUMNS
 
@@ -60,6 +61,44 @@ def score_training_rows(rows: DataFrame, vocabulary: DataFrame, models: dict) ->
         exceeds("score", 0.5).alias("predicted"))
 
 
+#: Training columns whose values are names rather than amounts.
+NAMES = ("product_id", "brand", "category", "sub_category")
+
+
+def delivery_drift(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How far each feature and the label of ``new`` training rows have moved from ``old`` ones, one row per column.
+
+    ``distance`` is half the summed difference of the values' shares for names, and
+    the largest difference of the shares up to any value for amounts: 0 for equal
+    distributions, 1 for disjoint ones.  ``unseen`` is the share of new values that
+    no old row has.  Both leave nulls out; shares of nothing are null.
+    """
+    columns = [c for c, _ in TRAINING_COLUMNS if c not in ("user_session", "user_id")]
+
+    def long(rows: DataFrame, is_new: int) -> DataFrame:
+        cells = [F.struct(F.lit(c).alias("feature"), (F.col(c).cast("string") if c in NAMES else F.lit(None).cast("string")).alias("name"),
+                          (F.lit(None) if c in NAMES else F.col(c)).cast("double").alias("amount")) for c in columns]
+        return rows.select(F.explode(F.array(*cells)).alias("c")).select("c.*", F.lit(is_new).alias("is_new"))
+
+    value = F.col("name").isNotNull() | F.col("amount").isNotNull()
+    counts = long(old, 0).union(long(new, 1)).groupBy("feature", "name", "amount").agg(
+        F.count_if(F.col("is_new") == 0).alias("old"), F.count_if(F.col("is_new") == 1).alias("new")).checkpoint()
+    totals = counts.groupBy("feature").agg(
+        F.sum("old").alias("n_old"), F.sum("new").alias("n_new"), F.sum(F.when(value, F.col("old")).otherwise(0)).alias("_old"),
+        F.sum(F.when(value, F.col("new")).otherwise(0)).alias("_new"), F.sum(F.when(value & (F.col("old") == 0), F.col("new")).otherwise(0)).alias("_unseen"))
+    # Amounts are summed up in order; names just need an order for the same pass.
+    run = running_totals(counts.where(value), ["feature"], ["amount", "name"], {"_up_old": F.col("old"), "_up_new": F.col("new")})
+
+    def share(n, of):
+        return F.try_divide(F.col(n).cast("double"), F.col(of).cast("double"))
+
+    moved = run.join(totals, "feature").groupBy("feature").agg(
+        F.sum(F.abs(share("old", "_old") - share("new", "_new"))).alias("_names"), F.max(F.abs(share("_up_old", "_old") - share("_up_new", "_new"))).alias("_amounts"))
+    return totals.join(moved, "feature", "left").select(
+        "feature", "n_old", "n_new", (1 - share("_old", "n_old")).alias("null_old"), (1 - share("_new", "n_new")).alias("null_new"),
+        share("_unseen", "_new").alias("unseen"), F.when(F.col("feature").isin(*NAMES), F.col("_names") / 2).otherwise(F.col("_amounts")).alias("distance"))
+
+
 #: At equal times a purchase counts as last, then a removal, then a cart.
 LAST = {"purchase": 2, "remove_from_cart": 1, "cart": 0}
 

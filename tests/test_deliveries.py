@@ -94,3 +94,16 @@ def test_delivered_carts_are_scored_with_the_stored_encoding(spark, sf0001):
     got = dl.score_training_rows(rows, vocabulary, {"m": dl.tr.Ensemble("m", 0.0, ["category"], {0: nodes})}).first()
     assert (got.log_odds, got.predicted) == (-3.0, 0)
     assert scored.where(F.col("score").isNull()).count() == 0
+
+
+def test_drift_is_zero_for_equal_rows_and_one_for_disjoint_ones(spark):
+    old = purchase_dataset(table(spark, [event(1, m, "cart", f"s{m}", product=m % 2, price=float(m)) for m in range(4)]))
+    same = {r.feature: r for r in dl.delivery_drift(old, old).collect()}
+    assert len(same) == 14 and all(r.distance in (0.0, None) and r.unseen in (0.0, None) for r in same.values())
+    new = old.withColumns({"brand": F.lit("other"), "price": F.col("price") + 2, "category": F.lit(None).cast("string")})
+    moved = {r.feature: r for r in dl.delivery_drift(old, new).collect()}
+    assert (moved["brand"].distance, moved["brand"].unseen) == (1.0, 1.0)
+    assert (moved["price"].distance, moved["price"].unseen, moved["price"].n_new) == (0.5, 0.5, 4)
+    assert (moved["category"].null_old, moved["category"].null_new, moved["category"].distance, moved["category"].unseen) == (0.0, 1.0, None, None)
+    empty = {r.feature: r for r in dl.delivery_drift(old, old.limit(0)).collect()}
+    assert empty["brand"].n_new == 0 and empty["brand"].null_new is None and empty["brand"].distance is None
