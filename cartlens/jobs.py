@@ -33,6 +33,7 @@ from cartlens.plans import cart_time as ct
 from cartlens.plans import comparison as cp
 from cartlens.plans import deliveries as dl
 from cartlens.plans import feature_table as ft
+from cartlens.plans import promotion as pm
 from cartlens.plans import training as trn
 from cartlens.plans import training_table as tt
 from cartlens.plans import tuning as tun
@@ -621,6 +622,30 @@ def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.weekly_backtest(cart_time_dataset(spark, data_dir), _ml_key(spark, data_dir, ct, bt))
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str, stored_model: str = "gbt_tuned") -> DataFrame:
+    """Retrain the classifier without the delivered sessions, compare it there with the stored model, and put the better one into use.
+
+    The retrained model is saved with its encoding once per input; both models are kept.
+    """
+    events, delivered = read_shop_events(spark, data_dir), dl.clickstream_rows(csv_event_ingest(spark, data_dir))
+    encoded = encoded_split_dataset(spark, data_dir)
+    key = store.fingerprint(_ml_key(spark, data_dir, dl, pm), store.input_fingerprint(read_event_csv_lines(spark, data_dir)))
+    root = store.table_root(spark, "models/retrained", key)
+    path = md.latest_model_path(spark, root)
+    if path is None:
+        frame = ln.sized_for_training(ln.model_frame(encoded.join(delivered.select("user_session").distinct(), "user_session", "left_anti")))
+        path = md.save_model(spark, ln.fit_stored(ln.DEFAULT_PARAMS, frame), root, "retrained", encoded_tables(spark, data_dir)["vocabulary"])
+        frame.unpersist()
+    rows = enc.apply_vocabulary(enc.fill_unknown(dl.delivered_training_rows(events, delivered)), md.load_vocabulary(spark, path))
+    retrained = ln.predictions(md.load_model(path), ln.model_frame(rows)).select("user_session", "product_id", F.col("probability").alias("retrained"))
+    stored = score_deliveries(spark, data_dir, stored_model).select(
+        "user_session", "product_id", F.col("purchased").alias("label"), F.col("score").alias("stored"))
+    compared = pm.compare_models(stored.join(retrained, ["user_session", "product_id"]))
+    better = compared.first().promoted
+    pm.promote(spark, store.fingerprint(data_dir), *((stored_model, None) if better == "stored" else ("retrained", path)))
+    return compared
+
+
 def refit_results(spark: SparkSession, data_dir: str) -> dict:
     """The best trial refitted on all train rows, its test predictions and stored model."""
     res = search_results(spark, data_dir)
