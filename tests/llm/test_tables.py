@@ -134,11 +134,15 @@ int x;"""
 
 
 def test_pipeline_keeps_the_columns_and_drops_copies(spark, odd_dir):
-    docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    docs = whole = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    good = spark.read.parquet(f"{odd_dir}/labels.parquet").where("quality = 1").select("doc_id")
     columns, kept = docs.columns, docs.count()
     for name, stage in corpus_pipeline.STAGES[:3]:
-        docs = stage(spark, docs, odd_dir).checkpoint()
-        assert docs.columns == columns and 0 < docs.count() < kept
+        assert 0 < stage(spark, whole, odd_dir).count() < whole.count()
+        before, docs = docs, stage(spark, docs, odd_dir).checkpoint()
+        assert docs.columns == columns and 0 < docs.count() <= kept
+        if name == "quality classifier":  # the rules have left no bad document here, so no good one may go
+            assert docs.join(good, "doc_id", "left_semi").count() == before.join(good, "doc_id", "left_semi").count()
         kept = docs.count()
     assert docs.groupBy("text").count().where("count > 1").count() == 0
     mixed = corpus_pipeline.mix_languages(spark, docs, odd_dir)
