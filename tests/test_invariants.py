@@ -220,7 +220,7 @@ def test_csv_stream_takes_each_line_once_across_restarts(spark, sf001):
 def test_validation_report_has_every_section(spark, sf0001):
     report = jobs.validate_model_report(spark, sf0001).toPandas()
     assert set(report["section"]) == {"calibration", "score_density", "roc", "precision_recall", "auc",
-                                      "shap_summary"}
+                                      "shap_summary", "dependence"}
     auc = report[report.section == "auc"]["value"].iloc[0]
     assert 0.0 <= auc <= 1.0
     test_rows = jobs.encoded_split_dataset(spark, sf0001).where("split = 'test'").count()
