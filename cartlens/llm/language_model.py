@@ -1,9 +1,11 @@
 """A maximum-entropy language model over hashed context features, and its score for whole texts.
 
 A word's probability is that of its class in its context times that of the word
-in its class.  The class is a softmax over three features: the word before, the
-word before that (a skip feature), and the classes of both.  Words in a class
-follow their counts over all training texts.
+in its class, and both are softmaxes over the same three context features: the
+word before, the word before that (a skip feature), and the classes of both.
+Weights are rows of one hashed table.  The words of a class start from their
+counts over all training texts and share their context weights in groups, so
+the softmax over all words of a class needs one term for each group only.
 """
 
 from __future__ import annotations
@@ -21,11 +23,13 @@ from pyspark.sql import functions as F
 from cartlens.llm.texts import slices, with_text
 from cartlens.session import ensure_checkpoint_dir
 
-#: Word classes, hashed words for each of the two positions, and rows of weights for them and for pairs of classes.
-CLASSES, BUCKETS = 64, 4096
-FEATURES = 2 * BUCKETS + CLASSES * CLASSES
-#: Tokens computed at once.
-STEP = 1 << 14
+#: Word classes, and groups of words with common weights in each class.
+WAYS = 32
+CELLS = WAYS * WAYS
+#: Multiplier that spreads context features over the rows of weights (2**64 over the golden ratio).
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+#: Choices computed at once, and bytes of text taken apart at once.
+STEP, TEXT_BYTES = 1 << 14, 2 << 20
 #: Passes of gradient updates; each reads its own share of the training texts.
 ROUNDS = 3
 #: Words that make up at least one in so many tokens, and so are no more than that, are looked up inside the tasks.
@@ -35,14 +39,15 @@ END = b""
 
 
 class _Codes(dict):
-    """A word's bucket and class as one number: the class comes from its last two bytes."""
+    """A word's hash and cell as one number; a cell is a class, from the word's last two bytes, and a group in it."""
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = code = zlib.crc32(word) % BUCKETS * CLASSES + zlib.crc32(word[-2:]) % CLASSES
+        whole = zlib.crc32(word)
+        self[word] = code = whole * CELLS + zlib.crc32(word[-2:]) % WAYS * WAYS + whole % WAYS
         return code
 
     def of(self, words: list[bytes]) -> list[int]:
-        if len(self) > 1_000_000:
+        if len(self) > 500_000:
             self.clear()
         return list(map(self.__getitem__, words))
 
@@ -52,23 +57,28 @@ def tokens(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), END]
 
 
-def _contexts(texts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Features (three columns) and class of every token; the places before a text count as code 0."""
-    codes = np.array([c for text in texts for c in (0, 0, *text)], np.int64)
+def _choices(texts: list[list[int]], n_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The class of every token, then the group of every token in its class: rows of weights (three columns),
+    row of the prior, and what was chosen; and the cell of every token.  The places before a text count as code 0."""
+    codes = np.array([c for text in texts for c in (0, 0, *text)], np.uint64)
     sizes = np.array([len(t) + 2 for t in texts])
     real = np.ones(len(codes), bool)
     starts = np.cumsum(sizes) - sizes
     real[starts] = real[starts + 1] = False
     at = np.flatnonzero(real)
-    one, two = codes[at - 1], codes[at - 2]
-    return np.stack([one // CLASSES, BUCKETS + two // CLASSES,
-                     2 * BUCKETS + one % CLASSES * CLASSES + two % CLASSES], 1), codes[at] % CLASSES
-
-
-def _class_chances(weights: np.ndarray, prior: np.ndarray, features: np.ndarray) -> np.ndarray:
-    logits = prior + weights[features[:, 0]]
-    logits += weights[features[:, 1]]
-    logits += weights[features[:, 2]]
+    one, two, cells = codes[at - 1], codes[at - 2], codes[at] % CELLS
+    classes = cells // WAYS
+    contexts = np.stack([one, two, one % CELLS // WAYS * WAYS + two % CELLS // WAYS], 1) * 3 + np.arange(3, dtype=np.uint64)
+    keys = np.concatenate([contexts * (WAYS + 1), contexts * (WAYS + 1) + 1 + classes[:, None]])
+    rows = (keys * SPREAD >> np.uint64(32)) * np.uint64(n_rows) >> np.uint64(32)
+    return (rows.astype(np.min_scalar_type(n_rows - 1)), np.concatenate([np.zeros_like(classes), 1 + classes]).astype(np.int8),
+            np.concatenate([classes, cells % WAYS]).astype(np.int64), cells.astype(np.int64))
+
+
+def _chances(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray, priors: np.ndarray) -> np.ndarray:
+    logits = prior[priors]
+    for column in rows.T:
+        logits += weights[column]
     logits -= logits.max(1, keepdims=True)
     np.exp(logits, out=logits)
     logits /= logits.sum(1, keepdims=True)
@@ -77,21 +87,24 @@ def _class_chances(weights: np.ndarray, prior: np.ndarray, features: np.ndarray)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` holds each training word with its count; the rest has a fixed size."""
+    """``counts`` holds each training word with its count; ``cell_sizes`` adds them up by class and group."""
 
     counts: DataFrame
     tokens: int
     words: int
-    class_sizes: np.ndarray
+    cell_sizes: np.ndarray
     weights: np.ndarray
 
     @property
     def prior(self) -> np.ndarray:
-        return np.log(self.class_sizes / self.class_sizes.sum()).astype(np.float32)
+        """Log shares of the classes, then those of the groups in each class."""
+        sizes = self.cell_sizes.reshape(WAYS, WAYS)
+        both = np.concatenate([sizes.sum(1)[None], sizes])
+        return np.log(both / both.sum(1, keepdims=True)).astype(np.float32)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``word``, ``class`` and ``n`` over all texts; tasks add up their own words first."""
+    """``word``, ``cell`` and ``n`` over all texts; tasks add up their own words first."""
 
     def run(batches):
         codes, found = _Codes(), Counter()
@@ -99,11 +112,11 @@ def count_words(docs: DataFrame) -> DataFrame:
         def emit():
             words = list(found)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.binary()), pa.array([c % CLASSES for c in codes.of(words)], pa.int32()),
-                 pa.array(list(found.values()), pa.int64())], names=["word", "class", "n"])
+                [pa.array(words, pa.binary()), pa.array([c % CELLS for c in codes.of(words)], pa.int32()),
+                 pa.array(list(found.values()), pa.int64())], names=["word", "cell", "n"])
             found.clear()
 
-        for batch in slices(batches):
+        for batch in slices(batches, size=TEXT_BYTES):
             for text in batch["text"].to_pylist():
                 found.update(tokens(text))
             if len(found) > 500_000:
@@ -111,28 +124,31 @@ def count_words(docs: DataFrame) -> DataFrame:
         if found:
             yield from emit()
 
-    return docs.select("text").mapInArrow(run, "word binary, class int, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "word binary, cell int, n long").groupBy("word", "cell").agg(F.sum("n").alias("n"))
 
 
 def _gradient(docs: DataFrame, weights: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Observed and expected classes of each feature over ``docs``, summed across the cluster in blocks of features."""
-    sent, block = docs.sparkSession.sparkContext.broadcast((weights, prior)), FEATURES // 48
+    """Observed and expected choices at each row of weights over ``docs``, summed across the cluster in blocks of rows."""
+    n_rows = len(weights)
+    sent, block = docs.sparkSession.sparkContext.broadcast((weights, prior)), -(-n_rows // 64)
 
     def run(batches):
         (w, p), codes = sent.value, _Codes()
-        seen, expected = np.zeros(FEATURES * CLASSES), np.zeros((FEATURES, CLASSES), np.float32)
-        for batch in slices(batches):
-            features, classes = _contexts([codes.of(tokens(t)) for t in batch["text"].to_pylist()])
-            for i in range(0, len(classes), STEP):
-                own = features[i:i + STEP]
-                chances = _class_chances(w, p, own)
+        seen, expected = np.zeros(n_rows * WAYS, np.int64), np.zeros((n_rows, WAYS), np.float32)
+        for batch in slices(batches, size=TEXT_BYTES):
+            rows, priors, chosen, _ = _choices([codes.of(tokens(t)) for t in batch["text"].to_pylist()], n_rows)
+            for column in rows.T:
+                seen += np.bincount(column * np.int64(WAYS) + chosen, minlength=len(seen))
+            for i in range(0, len(chosen), STEP):
+                own = rows[i:i + STEP]
+                chances = _chances(w, p, own, priors[i:i + STEP])
                 for column in own.T:
-                    seen += np.bincount(column * CLASSES + classes[i:i + STEP], minlength=len(seen))
                     order = np.argsort(column, kind="stable")
-                    rows, starts = np.unique(column[order], return_index=True)
-                    expected[rows] += np.add.reduceat(chances[order], starts)
-        both = np.concatenate([seen.reshape(FEATURES, CLASSES).astype(np.float32), expected], 1)
-        for k in range(0, FEATURES, block):
+                    found = column[order]
+                    starts = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
+                    expected[found[starts]] += np.add.reduceat(chances[order], starts)
+        both = np.concatenate([seen.reshape(n_rows, WAYS).astype(np.float32), expected], 1)
+        for k in range(0, n_rows, block):
             if both[k:k + block].any():
                 yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([both[k:k + block].tobytes()], pa.binary())], names=["at", "sums"])
 
@@ -140,32 +156,34 @@ def _gradient(docs: DataFrame, weights: np.ndarray, prior: np.ndarray) -> tuple[
         total = np.sum([np.frombuffer(b, np.float32) for b in table["sums"].to_pylist()], axis=0, dtype=np.float64)
         return pa.table({"at": table["at"][:1], "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
-    both = np.zeros((FEATURES, 2 * CLASSES), np.float32)
+    both = np.zeros((n_rows, 2 * WAYS), np.float32)
     for row in docs.select("text").mapInArrow(run, "at long, sums binary").groupBy("at").applyInArrow(add, "at long, sums binary").collect():
-        both[row["at"]:row["at"] + block] = np.frombuffer(row["sums"], np.float32).reshape(-1, 2 * CLASSES)
-    return both[:, :CLASSES], both[:, CLASSES:]
+        both[row["at"]:row["at"] + block] = np.frombuffer(row["sums"], np.float32).reshape(-1, 2 * WAYS)
+    return both[:, :WAYS], both[:, WAYS:]
 
 
-def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LanguageModel:
+def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", weight_rows: int = 1 << 15) -> LanguageModel:
     """Fit the model on all texts of ``docs``; a null text counts as empty.
 
-    Each round takes the gradient (observed less expected classes of each feature)
-    over its share of the texts and divides it by the logarithmic mean of both and
-    by the number of features, a step that never overshoots.
+    ``weight_rows`` is the size of the hashed table of weights; more rows suit larger
+    corpora.  Each round takes the gradient (observed less expected choices at each
+    row of weights) over its share of the texts and divides it by the logarithmic
+    mean of both and by the number of features, a step that never overshoots.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = with_text(docs, id_col, text_col=text_col)
     counts = count_words(rows).checkpoint()
-    by_class = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
-    sizes = np.full(CLASSES, 0.5)
-    for row in by_class:
-        sizes[row["class"]] += row["n"] + 0.5 * row["words"]
-    model = LanguageModel(counts, sum(r["n"] for r in by_class), sum(r["words"] for r in by_class), sizes,
-                          np.zeros((FEATURES, CLASSES), np.float32))
+    by_cell = counts.groupBy("cell").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
+    sizes = np.full(CELLS, 0.5)
+    for row in by_cell:
+        sizes[row["cell"]] += row["n"] + 0.5 * row["words"]
+    model = LanguageModel(counts, sum(r["n"] for r in by_cell), sum(r["words"] for r in by_cell), sizes,
+                          np.zeros((weight_rows, WAYS), np.float32))
     for k in range(ROUNDS):
         share = rows.where(F.pmod(F.xxhash64(id_col), F.lit(ROUNDS)) == k)
         seen, expected = _gradient(share, model.weights, model.prior)
-        smooth = 4 * np.exp(model.prior)
+        usual = expected + 1e-6
+        smooth = 4 * usual / usual.sum(1, keepdims=True)
         model.weights[:] += np.log((seen + smooth) / (expected + smooth)) / 3
     return model
 
@@ -180,19 +198,20 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     """
     ensure_checkpoint_dir(docs.sparkSession)
     common = {bytes(r["word"]): r["n"] for r in model.counts.where(F.col("n") * COMMON >= model.tokens).select("word", "n").collect()}
-    sent = docs.sparkSession.sparkContext.broadcast((common, model.weights, model.prior, np.log10(model.class_sizes)))
+    sent = docs.sparkSession.sparkContext.broadcast((common, model.weights, model.prior, np.log10(model.cell_sizes)))
     rows = with_text(docs, id_col, text_col=text_col)
 
     def run(batches: Iterator[pa.RecordBatch]):
         counts, weights, prior, sizes = sent.value
         known, codes = {w: np.log10(n + 0.5) for w, n in counts.items()}, _Codes()
-        for batch in slices(batches):
+        for batch in slices(batches, size=TEXT_BYTES):
             texts = [tokens(t) for t in batch["text"].to_pylist()]
-            features, classes = _contexts([codes.of(t) for t in texts])
+            features, priors, chosen, cells = _choices([codes.of(t) for t in texts], len(weights))
             chance = np.concatenate([
-                np.take_along_axis(_class_chances(weights, prior, features[i:i + STEP]), classes[i:i + STEP, None], 1)[:, 0]
-                for i in range(0, len(classes), STEP)])
-            gain = np.log10(np.maximum(chance, 1e-30), dtype=np.float64) - sizes[classes]
+                np.take_along_axis(_chances(weights, prior, features[i:i + STEP], priors[i:i + STEP]), chosen[i:i + STEP, None], 1)[:, 0]
+                for i in range(0, len(chosen), STEP)])
+            of_class, of_group = np.log10(np.maximum(chance, 1e-30), dtype=np.float64).reshape(2, -1)
+            gain = of_class + of_group - sizes[cells]
             lengths = np.array([len(t) for t in texts])
             starts, found, rare = np.cumsum(lengths) - lengths, [], []
             for text in texts:

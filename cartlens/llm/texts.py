@@ -23,8 +23,8 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``SLICE_BYTES`` of text, or a single row."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most ``size`` bytes of text, or a single row."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -32,20 +32,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         start = 0
         while start < len(ends):
             done = ends[start - 1] if start else 0
-            stop = max(int(np.searchsorted(ends, done + SLICE_BYTES, side="right")), start + 1)
+            stop = max(int(np.searchsorted(ends, done + size, side="right")), start + 1)
             yield batch.slice(start, stop - start)
             start = stop
 
 
-def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Words between ASCII white space with A-Z lower-cased, flattened, and each text's word count."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words, rows = pc.list_flatten(split), pc.list_parent_indices(split)
-    full = pc.greater(pc.binary_length(words), 0)
-    words, rows = words.filter(full), rows.filter(full)
-    return words, np.bincount(rows.to_numpy(), minlength=len(texts))
-
-
 #: A space before other white space or the end, and one between two characters that are no white space.
 _RUN, _LONE = re.compile(rf" (?:[{WHITE}]|\Z)"), re.compile(rf"(?<=[^{WHITE}]) (?=[^{WHITE}])")
 

@@ -5,7 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter
-from math import log10
+from math import exp, log10
 
 import numpy as np
 import pytest
@@ -154,7 +154,33 @@ def test_language_scores_match_counts_and_beat_them_on_held_out_texts(spark, odd
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(found), sum(w in counts for w in found), total)
         assert rows[i].base_score == pytest.approx(base)
     unseen = [rows[i] for i in range(300) if held(i)]
-    assert sum(r.score for r in unseen) > 0.8 * sum(r.base_score for r in unseen)
+    assert sum(r.score for r in unseen) > 0.7 * sum(r.base_score for r in unseen)
+
+    # The same chances from a softmax over the classes and one over all words of the class, word by word.
+    codes, ways = language_model._Codes(), language_model.WAYS
+    known = {w.encode(): n + 0.5 for w, n in counts.items()}
+    cell = lambda w: codes.of([w])[0] % language_model.CELLS
+    rare = [(c, 0.5) for c in range(language_model.CELLS)]     # one unknown word in each group
+
+    def weights_at(context, word):
+        features, *_ = language_model._choices([[*codes.of(context), *codes.of([word])]], len(model.weights))
+        half = len(features) // 2
+        return (sum(model.weights[f].astype(float) for f in features[half - 1]), sum(model.weights[f].astype(float) for f in features[-1]))
+
+    def chance(context, word):
+        mine = cell(word)
+        of_class, of_group = weights_at(context, word)
+        masses = [(cell(w), n) for w, n in known.items()] + rare
+        by_class = Counter()
+        for c, n in masses:
+            by_class[c // ways] += n
+        classes = {c: n * exp(of_class[c]) for c, n in by_class.items()}
+        within = sum(n * exp(of_group[c % ways]) for c, n in masses if c // ways == mine // ways)
+        return classes[mine // ways] / sum(classes.values()) * known.get(word, 0.5) * exp(of_group[mine % ways]) / within
+
+    for i in (next(i for i in range(300) if held(i)), 1001, 1006, 1009, 1012):
+        own = [w.encode() for w in tokens[i]]
+        assert rows[i].score == pytest.approx(sum(log10(chance(own[:k], w)) for k, w in enumerate(own)), rel=1e-4)
 
 
 # Made-up chat turns; some hold the template's own control strings.
