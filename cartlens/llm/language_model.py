@@ -32,6 +32,8 @@ SPREAD = np.uint64(0x9E3779B97F4A7C15)
 STEP, TEXT_BYTES = 1 << 14, 2 << 20
 #: Passes of gradient updates; each reads its own share of the training texts.
 ROUNDS = 3
+#: Choices by the present model that are added to those seen at a row of weights, so that few texts move it little.
+PRIOR_CHOICES = 64
 #: Words that make up at least one in so many tokens, and so are no more than that, are looked up inside the tasks.
 COMMON = 1 << 20
 #: The end of a text, a token like the words.
@@ -183,7 +185,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", weigh
         share = rows.where(F.pmod(F.xxhash64(id_col), F.lit(ROUNDS)) == k)
         seen, expected = _gradient(share, model.weights, model.prior)
         usual = expected + 1e-6
-        smooth = 4 * usual / usual.sum(1, keepdims=True)
+        smooth = PRIOR_CHOICES * usual / usual.sum(1, keepdims=True)
         model.weights[:] += np.log((seen + smooth) / (expected + smooth)) / 3
     return model
 
