@@ -29,11 +29,13 @@ CELLS = WAYS * WAYS
 #: Multiplier that spreads context features over the rows of weights (2**64 over the golden ratio).
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: Choices computed at once, and bytes of text taken apart at once.
-STEP, TEXT_BYTES = 1 << 14, 2 << 20
+STEP, TEXT_BYTES = 1 << 12, 2 << 20
 #: Passes of gradient updates; each reads its own share of the training texts.
 ROUNDS = 3
 #: Choices by the present model that are added to those seen at a row of weights, so that few texts move it little.
 PRIOR_CHOICES = 64
+#: No weight is further from 0, so that the exponential of a choice's three weights stays within single precision.
+LARGEST_WEIGHT = 20
 #: Words that make up at least one in so many tokens, and so are no more than that, are looked up inside the tasks.
 COMMON = 1 << 20
 #: The end of a text, a token like the words.
@@ -78,12 +80,11 @@ def _choices(texts: list[list[int]], n_rows: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _chances(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray, priors: np.ndarray) -> np.ndarray:
-    logits = prior[priors]
+    logits = prior.take(priors, 0)
     for column in rows.T:
-        logits += weights[column]
-    logits -= logits.max(1, keepdims=True)
+        logits += weights.take(column, 0)
     np.exp(logits, out=logits)
-    logits /= logits.sum(1, keepdims=True)
+    logits /= (logits @ np.ones(WAYS, np.float32))[:, None]
     return logits
 
 
@@ -136,20 +137,20 @@ def _gradient(docs: DataFrame, weights: np.ndarray, prior: np.ndarray) -> tuple[
 
     def run(batches):
         (w, p), codes = sent.value, _Codes()
-        seen, expected = np.zeros(n_rows * WAYS, np.int64), np.zeros((n_rows, WAYS), np.float32)
+        seen, expected = np.zeros(n_rows * WAYS, np.int64), np.zeros(n_rows * WAYS)
         for batch in slices(batches, size=TEXT_BYTES):
             rows, priors, chosen, _ = _choices([codes.of(tokens(t)) for t in batch["text"].to_pylist()], n_rows)
             for column in rows.T:
                 seen += np.bincount(column * np.int64(WAYS) + chosen, minlength=len(seen))
+            # Single-precision sums over a bounded stretch of text only, then added to the task's.
+            sums = np.zeros(n_rows * WAYS, np.float32)
             for i in range(0, len(chosen), STEP):
                 own = rows[i:i + STEP]
-                chances = _chances(w, p, own, priors[i:i + STEP])
+                chances = _chances(w, p, own, priors[i:i + STEP]).ravel()
                 for column in own.T:
-                    order = np.argsort(column, kind="stable")
-                    found = column[order]
-                    starts = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
-                    expected[found[starts]] += np.add.reduceat(chances[order], starts)
-        both = np.concatenate([seen.reshape(n_rows, WAYS).astype(np.float32), expected], 1)
+                    np.add.at(sums, (column[:, None] * np.int64(WAYS) + np.arange(WAYS)).ravel(), chances)
+            expected += sums
+        both = np.concatenate([seen.reshape(n_rows, WAYS), expected.reshape(n_rows, WAYS)], 1).astype(np.float32)
         for k in range(0, n_rows, block):
             if both[k:k + block].any():
                 yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([both[k:k + block].tobytes()], pa.binary())], names=["at", "sums"])
@@ -186,7 +187,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", weigh
         seen, expected = _gradient(share, model.weights, model.prior)
         usual = expected + 1e-6
         smooth = PRIOR_CHOICES * usual / usual.sum(1, keepdims=True)
-        model.weights[:] += np.log((seen + smooth) / (expected + smooth)) / 3
+        model.weights[:] = np.clip(model.weights + np.log((seen + smooth) / (expected + smooth)) / 3, -LARGEST_WEIGHT, LARGEST_WEIGHT)
     return model
 
 
