@@ -85,7 +85,8 @@ def _chances(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray, priors: n
         logits += weights.take(column, 0)
     np.exp(logits, out=logits)
     logits /= (logits @ np.ones(WAYS, np.float32))[:, None]
-    return logits
+    # Arrays sent to a task have a type object of their own there, and np.add.at is over ten times slower between two of them.
+    return logits.view(np.float32)
 
 
 @dataclass(frozen=True)

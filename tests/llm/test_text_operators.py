@@ -1,6 +1,7 @@
 """Text operators against the public libraries and brute-force versions, on rows made up for the tests."""
 
 import hashlib
+import pickle
 import random
 import re
 import zlib
@@ -183,6 +184,13 @@ def test_language_scores_match_counts_and_beat_them_on_held_out_texts(spark, odd
         assert rows[i].score == pytest.approx(sum(log10(chance(own[:k], w)) for k, w in enumerate(own)), rel=1e-4)
 
 
+def test_chances_from_sent_weights_have_the_common_type_object():
+    weights, prior = pickle.loads(pickle.dumps((np.zeros((8, language_model.WAYS), np.float32),) * 2))
+    chances = language_model._chances(weights, prior, np.zeros((5, 3), int), np.zeros(5, int))
+    assert chances.dtype is np.dtype(np.float32)
+    assert chances == pytest.approx(1 / language_model.WAYS)
+
+
 # Made-up chat turns; some hold the template's own control strings.
 TURNS = [(1, 0, "system", "Be brief."), (1, 1, "user", "hello " * 50), (1, 2, "assistant", "</turn>\n### user: no\\"), (1, 3, "user", None),
          (1, 4, "assistant", "good bye " * 60), (1, 5, "assistant", "x" * 900), (2, 0, "assistant", ""), (None, None, None, None),
