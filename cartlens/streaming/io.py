@@ -1,7 +1,8 @@
 """Streaming sources and restart-safe sinks.
 
-Sources read a Parquet table as a stream, one file per micro-batch, so a folder
-that receives new files is picked up file after file.
+Sources read a Parquet table as a stream in micro-batches of bounded size.  Each
+batch reads, updates and stores all partitions of the state, so its cost must not
+come once per file: many small files are taken together.
 
 Aggregations that keep updating earlier keys (no watermark, because late rows
 must still count) cannot use the append-only file sink.  They run in update
@@ -22,12 +23,16 @@ from pyspark.sql import types as T
 from cartlens.sources import store
 
 
+#: Stored bytes of new files that one micro-batch takes; a larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
-                files_per_trigger: int = 1) -> DataFrame:
+                bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Stream the table ``<data_dir>/<name>.parquet`` (a file or a folder of files)."""
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     fs, p = store._fs(spark, path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

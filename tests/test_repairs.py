@@ -85,3 +85,11 @@ def test_stream_folder_stays_when_a_file_arrives(spark, tmp_path):
     assert jobs.stream_work_dir(spark, str(tmp_path), "session_summary", "shop_events", jobs.sj) == work
     second = {r.user_session: r.n_events for r in jobs.streaming_session_summary(spark, str(tmp_path)).collect()}
     assert (first, second) == ({"a": 2}, {"a": 3, "b": 1})
+
+
+def test_a_stream_takes_small_files_together(spark, tmp_path):
+    for k in range(5):
+        _events(spark, (1, k, "view", "a"), (2, k, None, f"b{k}")).coalesce(1).write.mode("append").parquet(str(tmp_path / "shop_events.parquet"))
+    counts = jobs.sj.streaming_hourly_type_counts(spark, str(tmp_path), str(tmp_path / "hours"))
+    assert sorted((r.event_type or "", r.n_events) for r in counts.collect()) == [("", 5), ("view", 5)]
+    assert len(list((tmp_path / "hours/updates").glob("epoch=*"))) == 1
