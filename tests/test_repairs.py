@@ -93,3 +93,6 @@ def test_a_stream_takes_small_files_together(spark, tmp_path):
     counts = jobs.sj.streaming_hourly_type_counts(spark, str(tmp_path), str(tmp_path / "hours"))
     assert sorted((r.event_type or "", r.n_events) for r in counts.collect()) == [("", 5), ("view", 5)]
     assert len(list((tmp_path / "hours/updates").glob("epoch=*"))) == 1
+    sessions = jobs.sj.streaming_session_summary(spark, str(tmp_path), str(tmp_path / "sessions"))
+    assert {r.user_session: r.n_events for r in sessions.collect()} == {"a": 5} | {f"b{k}": 1 for k in range(5)}
+    assert len(list((tmp_path / "sessions/updates").glob("epoch=*"))) == 1
