@@ -14,6 +14,8 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
+from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +66,7 @@ def tokens(text: str) -> list[bytes]:
 def _choices(texts: list[list[int]], n_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The class of every token, then the group of every token in its class: rows of weights (three columns),
     row of the prior, and what was chosen; and the cell of every token.  The places before a text count as code 0."""
-    codes = np.array([c for text in texts for c in (0, 0, *text)], np.uint64)
+    codes = np.fromiter(chain.from_iterable(chain((0, 0), text) for text in texts), np.uint64)
     sizes = np.array([len(t) + 2 for t in texts])
     real = np.ones(len(codes), bool)
     starts = np.cumsum(sizes) - sizes
@@ -72,10 +74,12 @@ def _choices(texts: list[list[int]], n_rows: int) -> tuple[np.ndarray, np.ndarra
     at = np.flatnonzero(real)
     one, two, cells = codes[at - 1], codes[at - 2], codes[at] % CELLS
     classes = cells // WAYS
-    contexts = np.stack([one, two, one % CELLS // WAYS * WAYS + two % CELLS // WAYS], 1) * 3 + np.arange(3, dtype=np.uint64)
-    keys = np.concatenate([contexts * (WAYS + 1), contexts * (WAYS + 1) + 1 + classes[:, None]])
-    rows = (keys * SPREAD >> np.uint64(32)) * np.uint64(n_rows) >> np.uint64(32)
-    return (rows.astype(np.min_scalar_type(n_rows - 1)), np.concatenate([np.zeros_like(classes), 1 + classes]).astype(np.int8),
+    rows = np.empty((3, 2, len(at)), np.min_scalar_type(n_rows - 1))
+    for k, context in enumerate((one, two, one % CELLS // WAYS * WAYS + two % CELLS // WAYS)):
+        first = (context * 3 + np.uint64(k)) * (WAYS + 1)
+        for half, keys in enumerate((first, first + 1 + classes)):
+            rows[k, half] = (keys * SPREAD >> np.uint64(32)) * np.uint64(n_rows) >> np.uint64(32)
+    return (rows.reshape(3, -1).T, np.concatenate([np.zeros_like(classes), 1 + classes]).astype(np.int8),
             np.concatenate([classes, cells % WAYS]).astype(np.int64), cells.astype(np.int64))
 
 
@@ -144,13 +148,14 @@ def _gradient(docs: DataFrame, weights: np.ndarray, prior: np.ndarray) -> tuple[
             for column in rows.T:
                 seen += np.bincount(column * np.int64(WAYS) + chosen, minlength=len(seen))
             # Single-precision sums over a bounded stretch of text only, then added to the task's.
-            sums = np.zeros(n_rows * WAYS, np.float32)
+            # Two neighbours count as one complex number, which halves the additions.
+            sums = np.zeros(n_rows * WAYS // 2, np.complex64)
             for i in range(0, len(chosen), STEP):
                 own = rows[i:i + STEP]
-                chances = _chances(w, p, own, priors[i:i + STEP]).ravel()
+                chances = _chances(w, p, own, priors[i:i + STEP]).ravel().view(np.complex64)
                 for column in own.T:
-                    np.add.at(sums, (column[:, None] * np.int64(WAYS) + np.arange(WAYS)).ravel(), chances)
-            expected += sums
+                    np.add.at(sums, (column[:, None] * np.int64(WAYS // 2) + np.arange(WAYS // 2)).ravel(), chances)
+            expected += sums.view(np.float32)
         both = np.concatenate([seen.reshape(n_rows, WAYS), expected.reshape(n_rows, WAYS)], 1).astype(np.float32)
         for k in range(0, n_rows, block):
             if both[k:k + block].any():
@@ -207,7 +212,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
 
     def run(batches: Iterator[pa.RecordBatch]):
         counts, weights, prior, sizes = sent.value
-        known, codes = {w: np.log10(n + 0.5) for w, n in counts.items()}, _Codes()
+        known, codes = {w: log10(n + 0.5) for w, n in counts.items()}, _Codes()
         for batch in slices(batches, size=TEXT_BYTES):
             texts = [tokens(t) for t in batch["text"].to_pylist()]
             features, priors, chosen, cells = _choices([codes.of(t) for t in texts], len(weights))
@@ -217,16 +222,17 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
             of_class, of_group = np.log10(np.maximum(chance, 1e-30), dtype=np.float64).reshape(2, -1)
             gain = of_class + of_group - sizes[cells]
             lengths = np.array([len(t) for t in texts])
-            starts, found, rare = np.cumsum(lengths) - lengths, [], []
+            starts, found, rare, n_rare = np.cumsum(lengths) - lengths, [], [], [0]
             for text in texts:
                 values = list(map(known.get, text))
                 others = Counter(w for w, v in zip(text, values) if v is None)
                 found.append(sum(filter(None, values)))
-                rare.append(list(others.items()))
+                rare += others.items()
+                n_rare.append(len(others))
             yield pa.RecordBatch.from_arrays(
                 [batch[0], pa.array(lengths), pa.array(np.add.reduceat(gain, starts)), pa.array(found, pa.float64()),
-                 pa.array([[{"word": w, "times": n} for w, n in r] for r in rare],
-                          pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))],
+                 pa.ListArray.from_arrays(pa.array(np.cumsum(n_rare), pa.int32()), pa.StructArray.from_arrays(
+                     [pa.array([w for w, _ in rare], pa.binary()), pa.array([n for _, n in rare], pa.int64())], ["word", "times"]))],
                 names=[id_col, "n_tokens", "gain", "common", "rare"])
 
     kind = rows.schema[id_col].dataType.simpleString()
