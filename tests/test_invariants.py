@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cartlens import jobs
 from cartlens.operators import metrics as mt
 from cartlens.operators import trees as tr
+from cartlens.operators import treeshap_kernel
 from cartlens.operators.ordering import row_number_within, running_totals
 from cartlens.operators.splitting import repeated_kfold, train_test_split
 from cartlens.operators.treeshap_kernel import shap_matrix
@@ -227,6 +228,20 @@ def test_validation_report_has_every_section(spark, sf0001):
     assert report[report.section == "calibration"]["n"].sum() == test_rows
 
 
+def test_contributions_are_computed_per_case_not_per_row(monkeypatch):
+    leaf = lambda k, cover, value: tr.Node(k, None, None, None, None, None, cover, value)
+    tree = {0: tr.Node(0, "a", 0.5, True, 1, 2, 10.0, None), 1: leaf(1, 4.0, 1.0), 2: tr.Node(2, "b", 0.5, False, 3, 4, 6.0, None),
+            3: leaf(3, 1.0, -1.0), 4: leaf(4, 5.0, 3.0)}
+    model = tr.Ensemble("m", 0.0, ["a", "b"], {0: tree})
+    cases, gains = [], treeshap_kernel._leaf_gains
+    monkeypatch.setattr(treeshap_kernel, "_leaf_gains", lambda missed, *rest: cases.append(missed.size) or gains(missed, *rest))
+    X = np.random.default_rng(5).choice([0.0, 1.0, np.nan], (20_000, 2))
+    found = shap_matrix(vars(tr.compile_leaf_paths(model)), X)
+    assert max(cases) <= 4
+    for x, phi in zip(X[:40], found):
+        assert np.allclose(phi, _brute_force(model, x), atol=1e-12)
+
+
 def test_explain_rows_filters_before_explaining(spark, sf001):
     plan = jobs.explain_rows(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     explained = plan[plan.index("MapInPandas"):]
