@@ -242,6 +242,12 @@ def test_contributions_are_computed_per_case_not_per_row(monkeypatch):
         assert np.allclose(phi, _brute_force(model, x), atol=1e-12)
 
 
+def test_explained_rows_are_not_shuffled(spark, sf001):
+    plan = jobs.explain_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("MapInPandas")]
+    assert "Window" not in above and "SortMergeJoin" not in above
+
+
 def test_explain_rows_filters_before_explaining(spark, sf001):
     plan = jobs.explain_rows(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     explained = plan[plan.index("MapInPandas"):]
