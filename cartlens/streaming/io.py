@@ -1,23 +1,22 @@
 """Streaming sources and restart-safe sinks.
 
-Sources read a Parquet table as a stream in micro-batches of bounded size.  Each
-batch reads, updates and stores all partitions of the state, so its cost must not
-come once per file: many small files are taken together.
-
-Aggregations that keep updating earlier keys (no watermark, because late rows
-must still count) cannot use the append-only file sink.  They run in update
-mode and write each micro-batch's changed rows with ``foreachBatch`` into
-``epoch=<n>/attempt=<id>``.  A batch that is replayed after a stop writes a
-second, identical attempt; readers take one complete attempt per epoch and then
-the newest row per key.  Nothing is ever deleted.
+Sources read a Parquet table as a stream in micro-batches of bounded size; many
+small files are taken together, so the fixed cost of a batch does not come once per file.
+
+Totals per key (no watermark, because late rows must still count) are kept as one
+table of partial totals per micro-batch, written with ``foreachBatch`` into
+``epoch=<n>/attempt=<id>``.  So a batch costs what its own rows cost, however many
+keys are known.  A batch that is replayed after a stop writes a second, identical
+attempt; readers take one complete attempt per epoch and add the totals up.
+Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlens.sources import store
@@ -38,10 +37,10 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructT
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def epoch_writer(base: str):
-    """A ``foreachBatch`` function writing each batch to a fresh attempt folder."""
+def epoch_writer(base: str, totals: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function writing the totals of each batch to a fresh attempt folder."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{base}/epoch={epoch_id:012d}/attempt={uuid.uuid4().hex}")
+        totals(batch).write.mode("errorifexists").parquet(f"{base}/epoch={epoch_id:012d}/attempt={uuid.uuid4().hex}")
     return write
 
 
@@ -55,16 +54,13 @@ def complete_attempts(spark: SparkSession, base: str) -> list[str]:
     return chosen
 
 
-def latest_per_key(spark: SparkSession, base: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The newest row per key over all completed epochs of an update-mode sink."""
+def totals_per_key(spark: SparkSession, base: str, keys: list[str], schema: T.StructType, merge: dict[str, Callable]) -> DataFrame:
+    """One row per key over all completed epochs; ``merge`` names the aggregate that joins each column's partial totals."""
     paths = complete_attempts(spark, base)
     if not paths:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(*paths).withColumn(
-        "_epoch", F.regexp_extract(F.input_file_name(), r"epoch=([0-9]+)", 1).cast("long"))
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_epoch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    totals = spark.read.schema(schema).parquet(*paths).groupBy(*keys).agg(*[how(c).alias(c) for c, how in merge.items()])
+    return totals.select(*schema.fieldNames())
 
 
 def run_to_end(query) -> None:

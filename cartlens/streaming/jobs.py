@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from cartlens.functions import events as ev
 from cartlens.sources import csv_lines as cl
 from cartlens.sources.tables import EVENT_CSV_LINES_SCHEMA, SHOP_EVENTS_SCHEMA
-from cartlens.streaming.io import epoch_writer, latest_per_key, read_stream, run_to_end
+from cartlens.streaming.io import epoch_writer, read_stream, run_to_end, totals_per_key
 
 SESSION_SUMMARY_SCHEMA = T.StructType([
     T.StructField("user_session", T.StringType()), T.StructField("n_events", T.LongType()),
@@ -29,9 +29,13 @@ HOURLY_SCHEMA = T.StructType([
     T.StructField("n_events", T.LongType()),
 ])
 
+#: How the partial totals of several batches become one.
+SESSION_MERGE = {"n_events": F.sum, "n_views": F.sum, "n_carts": F.sum, "n_purchases": F.sum, "first_time": F.min, "last_time": F.max}
+HOURLY_MERGE = {"n_events": F.sum}
+
 
 def session_summary_updates(events: DataFrame) -> DataFrame:
-    """Running per-session counts and time bounds (a stateful aggregation)."""
+    """Per-session counts and time bounds of one batch."""
     e = events.where(F.col("user_session").isNotNull()).withColumn("ts", ev.parse_event_time("event_time"))
     return e.groupBy("user_session").agg(
         F.count(F.lit(1)).alias("n_events"),
@@ -48,13 +52,13 @@ def hour_start(ts) -> F.Column:
 
 
 def hourly_type_count_updates(events: DataFrame) -> DataFrame:
-    """Running event counts per UTC hour and event type (null type is its own group)."""
+    """Event counts of one batch per UTC hour and event type (null type is its own group)."""
     e = events.withColumn("window_start", hour_start(ev.parse_event_time("event_time")))
     return e.groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("n_events"))
 
 
-def _run_update_mode(updates: DataFrame, out: str, checkpoint: str, name: str) -> None:
-    q = (updates.writeStream.outputMode("update").foreachBatch(epoch_writer(out))
+def _keep_totals(events: DataFrame, totals, out: str, checkpoint: str, name: str) -> None:
+    q = (events.writeStream.foreachBatch(epoch_writer(out, totals))
          .option("checkpointLocation", checkpoint).queryName(name).trigger(availableNow=True).start())
     run_to_end(q)
 
@@ -62,19 +66,16 @@ def _run_update_mode(updates: DataFrame, out: str, checkpoint: str, name: str) -
 def streaming_session_summary(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
     """Stream the clickstream into per-session summaries kept under ``work``."""
     events = read_stream(spark, data_dir, "shop_events", SHOP_EVENTS_SCHEMA)
-    _run_update_mode(session_summary_updates(events), f"{work}/updates", f"{work}/checkpoint",
-                     "session_summary")
-    latest = latest_per_key(spark, f"{work}/updates", ["user_session"], SESSION_SUMMARY_SCHEMA)
-    return latest.select(*SESSION_SUMMARY_SCHEMA.fieldNames(),
-                         ev.span_seconds("first_time", "last_time").alias("span_seconds"))
+    _keep_totals(events, session_summary_updates, f"{work}/updates", f"{work}/checkpoint", "session_summary")
+    sessions = totals_per_key(spark, f"{work}/updates", ["user_session"], SESSION_SUMMARY_SCHEMA, SESSION_MERGE)
+    return sessions.select("*", ev.span_seconds("first_time", "last_time").alias("span_seconds"))
 
 
 def streaming_hourly_type_counts(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
     """Stream the clickstream into event counts per UTC hour and type kept under ``work``."""
     events = read_stream(spark, data_dir, "shop_events", SHOP_EVENTS_SCHEMA)
-    _run_update_mode(hourly_type_count_updates(events), f"{work}/updates", f"{work}/checkpoint",
-                     "hourly_type_counts")
-    return latest_per_key(spark, f"{work}/updates", ["window_start", "event_type"], HOURLY_SCHEMA)
+    _keep_totals(events, hourly_type_count_updates, f"{work}/updates", f"{work}/checkpoint", "hourly_type_counts")
+    return totals_per_key(spark, f"{work}/updates", ["window_start", "event_type"], HOURLY_SCHEMA, HOURLY_MERGE)
 
 
 def streaming_csv_ingest(spark: SparkSession, data_dir: str, work: str) -> DataFrame:

@@ -3,8 +3,10 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlens import jobs
+from cartlens.functions import events as ev
 from cartlens.operators import funnel as fn
 from cartlens.operators import learning as ln
 from cartlens.operators import metrics as mt
@@ -96,3 +98,21 @@ def test_a_stream_takes_small_files_together(spark, tmp_path):
     sessions = jobs.sj.streaming_session_summary(spark, str(tmp_path), str(tmp_path / "sessions"))
     assert {r.user_session: r.n_events for r in sessions.collect()} == {"a": 5} | {f"b{k}": 1 for k in range(5)}
     assert len(list((tmp_path / "sessions/updates").glob("epoch=*"))) == 1
+
+
+def test_a_batch_of_a_stream_stores_its_own_totals_only(spark, tmp_path):
+    table = str(tmp_path / "shop_events.parquet")
+    for rows in ([(1, 5, "cart", "a"), (2, 0, "view", "b")], [(1, 0, "view", "a"), (1, 9, "purchase", "a")]):
+        _events(spark, *rows).write.mode("append").parquet(table)
+        found = {r.user_session: (r.n_events, r.n_carts, r.span_seconds)
+                 for r in jobs.sj.streaming_session_summary(spark, str(tmp_path), str(tmp_path / "work")).collect()}
+    stored = spark.read.parquet(str(tmp_path / "work/updates/epoch=000000000001/*"))
+    assert [(r.user_session, r.n_events, r.n_carts) for r in stored.collect()] == [("a", 2, 0)]
+    assert found["a"][:2] == (3, 1) and found["a"][2] > 0 and found["b"] == (1, 0, 0)
+
+
+def test_event_times_are_read_as_utc_and_nothing_else_passes(spark):
+    # Made-up times, some of them impossible.
+    texts = ["2020-02-29 23:59:59 UTC", "2020-02-30 00:00:00 UTC", "2020-01-05 24:00:00 UTC", "2020-01-05 00:00:00 UTC\n", "2020-01-05 00:00:00", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(F.unix_seconds(ev.try_parse_event_time("t")).alias("s"))
+    assert [r.s for r in rows.collect()] == [1583020799, None, None, None, None, None]
