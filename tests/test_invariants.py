@@ -242,6 +242,32 @@ def test_contributions_are_computed_per_case_not_per_row(monkeypatch):
         assert np.allclose(phi, _brute_force(model, x), atol=1e-12)
 
 
+def test_leaves_that_share_a_path_and_repeat_features_are_explained_exactly():
+    # A chain of splits on three features in turn: each node halves the cover, and every feature is met again further down.
+    tree, thresholds = {}, np.random.default_rng(7).uniform(0, 1, 9)
+    for k in range(9):
+        tree[2 * k] = tr.Node(2 * k, "abc"[k % 3], float(thresholds[k]), k % 2 == 0, 2 * k + 1, 2 * k + 2, 2.0 ** (10 - k), None)
+        tree[2 * k + 1] = tr.Node(2 * k + 1, None, None, None, None, None, 2.0 ** (9 - k), float(k - 4))
+    tree[18] = tr.Node(18, None, None, None, None, None, 2.0, 5.0)
+    model = tr.Ensemble("m", 0.0, ["a", "b", "c"], {0: tree})
+    X = np.random.default_rng(8).uniform(0, 1, (30, 3))
+    X[::7, 1] = np.nan
+    paths = vars(tr.compile_leaf_paths(model))
+    for rows, cells in ((X, 1_000_000), (X[:3], 1_000_000), (X, 60)):
+        for x, phi in zip(rows, shap_matrix(paths, rows, cells)):
+            assert np.allclose(phi, _brute_force(model, x), atol=1e-12)
+
+
+def test_rows_of_one_file_are_explained_by_several_tasks(spark, monkeypatch):
+    leaf = lambda k, value: tr.Node(k, None, None, None, None, None, 1.0, value)
+    model = tr.Ensemble("m", 0.0, ["a"], {0: {0: tr.Node(0, "a", 50.0, True, 1, 2, 2.0, None), 1: leaf(1, 1.0), 2: leaf(2, 3.0)}})
+    rows = spark.range(10_000).coalesce(1).select(F.col("id").cast("string").alias("user_session"), F.col("id").alias("product_id"), F.col("id").alias("a"))
+    monkeypatch.setattr(tr, "TASK_VISITS", 8_192)
+    explained = tr.contributions(rows, {"m": model})
+    assert explained.rdd.getNumPartitions() == 3
+    assert explained.where("phi = -1").count() == 51 and explained.where("phi = 1").count() == 9949
+
+
 def test_explained_rows_are_not_shuffled(spark, sf001):
     plan = jobs.explain_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     above = plan[:plan.index("MapInPandas")]
