@@ -86,3 +86,12 @@ def test_search_trials_are_reproducible_and_in_range(spark):
     assert a.colsample_bytree.between(0.3, 1).all() and a.subsample.between(0.5, 1).all()
     assert set(a.min_child_samples) <= {1, 10, 20}
     assert set(a.reg_alpha) <= set(tun.PENALTY_CHOICES) and set(a.reg_lambda) <= set(tun.PENALTY_CHOICES)
+
+
+def test_a_fit_uses_the_cores_it_has_and_no_more():
+    assert ln.training_partitions(2_500, 8) == 1
+    assert ln.training_partitions(190_000, 8) == 8
+    assert ln.training_partitions(8_000_000, 12) == 12
+    assert ln.training_partitions(15_000_000, 12) == 24
+    assert ln.training_partitions(250_000, 12, fits_at_once=12) == 2
+    assert ln.training_partitions(0, 8) == 1
