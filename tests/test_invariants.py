@@ -16,7 +16,7 @@ from cartlens import jobs
 from cartlens.operators import metrics as mt
 from cartlens.operators import trees as tr
 from cartlens.operators import treeshap_kernel
-from cartlens.operators.ordering import row_number_within, running_totals
+from cartlens.operators.ordering import row_number_within, running_totals, totals_as_of
 from cartlens.operators.splitting import repeated_kfold, train_test_split
 from cartlens.operators.treeshap_kernel import shap_matrix
 from cartlens.streaming import jobs as sj
@@ -35,6 +35,22 @@ def test_running_totals_match_window_with_hot_group(spark):
     pd.testing.assert_frame_equal(got, exp, check_dtype=False)
 
 
+@pytest.mark.parametrize("inclusive", [False, True])
+def test_totals_as_of_a_time_shuffle_the_rows_once(spark, inclusive):
+    def at(step):
+        return F.timestamp_seconds(F.col("id") * step % 20_000)
+
+    # Made-up marks over six hours, most of them in one group; rows also ask in hours without marks.
+    marks = spark.range(900).select(F.when(F.col("id") % 9 > 0, 0).when(F.col("id") % 2 > 0, F.col("id") % 4).alias("g"), at(700).alias("t"), (F.col("id") % 5).alias("n"))
+    rows = spark.range(400).select("id", F.when(F.col("id") % 10 > 0, F.col("id") % 5).alias("g"), at(50).alias("t"))
+    got = totals_as_of(rows, marks, ["g"], "t", ["n"], inclusive)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" not in plan and "Join" not in plan
+    known = [(m.g, m.t, m.n) for m in marks.collect()]
+    expected = {r.id: None if r.g is None else sum(n for g, t, n in known if g == r.g and (t < r.t or inclusive and t == r.t)) for r in rows.collect()}
+    assert {r.id: r.n for r in got.collect()} == expected
+
+
 def test_global_row_number_is_a_permutation(spark):
     df = spark.range(3000).select((F.col("id") * 7919 % 3001).alias("k"))
     got = row_number_within(df, [], ["k"], "rn", num_partitions=8).toPandas().sort_values("k")
