@@ -5,6 +5,7 @@ import pytest
 
 from cartlens import jobs
 from cartlens.operators import trees as tr
+from cartlens.operators.matching import matching
 from cartlens.plans.training_table import carted_products, purchase_dataset, session_totals
 from cartlens.sources.tables import read_shop_events
 
@@ -39,6 +40,23 @@ def test_event_table_is_hash_aggregated(spark, sf0001):
         assert "HashAggregate" in text and "SortAggregate" not in text and text.count("Exchange") == 1
 
 
+def test_chosen_sessions_are_looked_up_in_the_event_table_once(spark, sf0001):
+    events = read_shop_events(spark, sf0001)
+    sessions = events.select("user_session").distinct().where("user_session < '4'")
+    built = purchase_dataset(events, sessions=sessions)
+    assert "FileScan" not in plan_text(built)
+    full = purchase_dataset(events).where("user_session < '4'")
+    assert sorted(map(str, built.collect())) == sorted(map(str, full.collect()))
+
+
+def test_matching_keeps_exactly_the_rows_of_the_keys(spark):
+    rows = spark.range(3000).selectExpr("id", "IF(id % 7 = 0, NULL, CAST(id % 500 AS STRING)) AS k")
+    keys = spark.createDataFrame([(str(k),) for k in (0, 1, 63, 64, 499, 499, 9999)] + [(None,)], "k string")
+    expected = sorted(i for i in range(3000) if i % 7 and i % 500 in (0, 1, 63, 64, 499))
+    assert sorted(r.id for r in matching(rows, keys, "k").collect()) == expected
+    assert matching(rows, keys.where("k = 'none'"), "k").count() == 0
+
+
 def test_tree_scoring_is_a_jvm_projection(spark, sf0001):
     rows = jobs.encoded_split_dataset(spark, sf0001)
     text = plan_text(tr.score_rows(rows, jobs.stored_models(spark, sf0001)))
