@@ -16,8 +16,10 @@ from cartlens.functions.scores import exceeds
 from cartlens.operators import encoding as enc
 from cartlens.operators import trees as tr
 from cartlens.operators.clickstream import cart_purchase_events
+from cartlens.operators.matching import matching
 from cartlens.operators.ordering import running_totals
 from cartlens.plans.training_table import TRAINING_COLUMNS, purchase_dataset
+from cartlens.session import ensure_checkpoint_dir
 from cartlens.sources.tables import EVENT_COLUMNS
 
 
@@ -34,14 +36,15 @@ def touched_sessions(events: DataFrame, new: DataFrame) -> DataFrame:
         return cart_purchase_events(rows).where(F.col("product_id").isNotNull() & F.col("user_id").isNotNull())
 
     shoppers = carts(new).select("user_id").distinct()
-    moved = carts(events).join(shoppers, "user_id", "left_semi").select("user_session")
+    moved = matching(carts(events), shoppers, "user_id").select("user_session")
     return new.select("user_session").where(F.col("user_session").isNotNull()).union(moved).distinct()
 
 
 def refreshed_training_table(current: DataFrame, known: DataFrame, new: DataFrame) -> DataFrame:
     """The training table of the events ``known`` and ``new`` together, from ``current``, the one of ``known`` alone."""
     events = known.unionByName(new)
-    sessions = touched_sessions(events, new)
+    ensure_checkpoint_dir(events.sparkSession)
+    sessions = touched_sessions(events, new).checkpoint()
     columns = [c for c, _ in TRAINING_COLUMNS]
     return current.select(*columns).join(sessions, "user_session", "left_anti") \
         .unionByName(purchase_dataset(events, sessions=sessions).select(*columns))
